@@ -29,4 +29,11 @@ def _canonical_udf(names: pd.Series) -> pd.Series:
 
 def canonical_name(col: Column | str) -> Column:
     """Canonical form of a name column (see ``canonical_text``)."""
+    from pyspark.sql import SparkSession
+
+    from fieldtally.session import ship_package
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
     return _canonical_udf(F.col(col) if isinstance(col, str) else col)

@@ -52,11 +52,39 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique output folder for one run of ``job`` under the shared root."""
+    """A new, unique (not yet created) folder for one run of ``job`` under
+    the shared root."""
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/fieldtally/{job}/{uuid.uuid4().hex}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/fieldtally/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    Jobs that run Python on executors (pandas UDFs, grouped pandas
+    functions) call this; it zips the package and adds it with
+    ``addPyFile``, which Spark distributes to every executor.
+    """
+    import io
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    here = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(here):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(here)))
+    target_dir = tempfile.mkdtemp(prefix="fieldtally-pkg-")
+    target = os.path.join(target_dir, "fieldtally.zip")
+    with open(target, "wb") as out:
+        out.write(buf.getvalue())
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
