@@ -59,3 +59,17 @@ def with_visit_times(entries: DataFrame) -> DataFrame:
         .withColumn("checkout_ts", parse_visit_time("CHECKOUT_TIME"))
         .withColumn("checkin_date", F.to_date(F.col("checkin_ts")))
     )
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Exact signed seconds (with fractions) from ``start`` to ``end``.
+
+    Computed from calendar fields, so it needs no time zone: whole days
+    between the dates plus the difference of the clock readings.
+    """
+    a, b = _c(start), _c(end)
+    days = F.datediff(F.to_date(b), F.to_date(a)).cast("double") * F.lit(86400.0)
+    clock_a = F.hour(a) * 3600 + F.minute(a) * 60
+    clock_b = F.hour(b) * 3600 + F.minute(b) * 60
+    frac = F.date_part(F.lit("SECOND"), b).cast("double") - F.date_part(F.lit("SECOND"), a).cast("double")
+    return days + (clock_b - clock_a).cast("double") + frac
