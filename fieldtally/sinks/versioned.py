@@ -1,15 +1,17 @@
 """A table folder whose current version is switched in one step.
 
-Each version is written completely to its own new sub-folder; only then is a
-commit marker created under ``_commits`` (a new file whose name sorts after
-all earlier ones).  Readers follow the newest marker, so they never see a
-half-written table, and nothing already written is ever removed or
-overwritten.
+Each version is written completely to its own new sub-folder
+``v=<version>~<token>``; only then is a commit marker created under
+``_commits`` (a new file whose name sorts after all earlier ones and names
+the folder).  Readers follow the newest marker, so they never see a
+half-written table; a write that died before its marker is simply never
+read; and nothing already written is ever removed or overwritten.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,36 +23,54 @@ def _fs(spark: SparkSession, path: str):
     return jvm, fs, hpath
 
 
-def _commit(spark: SparkSession, table_dir: str, version: str) -> None:
-    name = f"{time.time_ns():020d}-{version}"
-    jvm, fs, marker = _fs(spark, f"{table_dir}/_commits/{name}")
-    out = fs.create(marker, False)
-    out.close()
+def _commits(spark: SparkSession, table_dir: str) -> list[tuple[str, str]]:
+    """(version, folder) of every commit, oldest first."""
+    jvm, fs, commits = _fs(spark, f"{table_dir.rstrip('/')}/_commits")
+    if not fs.exists(commits):
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(commits))
+    out = []
+    for name in names:
+        if "-" not in name or "~" not in name:
+            continue
+        version_token = name.split("-", 1)[1]
+        version = version_token.rsplit("~", 1)[0]
+        out.append((version, f"{table_dir.rstrip('/')}/v={version_token}"))
+    return out
 
 
 def write_new_version(df: DataFrame, table_dir: str, version: str) -> str:
     """Write ``df`` as version ``version`` (a new folder) and make it current."""
+    spark = df.sparkSession
     table_dir = table_dir.rstrip("/")
-    path = f"{table_dir}/v={version}"
+    token = uuid.uuid4().hex
+    path = f"{table_dir}/v={version}~{token}"
     df.write.mode("errorifexists").parquet(path)
-    _commit(df.sparkSession, table_dir, version)
+    jvm, fs, marker = _fs(spark, f"{table_dir}/_commits/{time.time_ns():020d}-{version}~{token}")
+    fs.create(marker, False).close()
     return path
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """The version named by the newest commit marker, or None."""
-    jvm, fs, commits = _fs(spark, f"{table_dir.rstrip('/')}/_commits")
-    if not fs.exists(commits):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(commits))
-    names = [n for n in names if "-" in n]
-    if not names:
-        return None
-    return names[-1].split("-", 1)[1]
+    commits = _commits(spark, table_dir)
+    return commits[-1][0] if commits else None
+
+
+def has_version(spark: SparkSession, table_dir: str, version: str) -> bool:
+    """True when ``version`` has been committed."""
+    return any(v == version for v, _ in _commits(spark, table_dir))
+
+
+def read_version(spark: SparkSession, table_dir: str, version: str) -> DataFrame:
+    folders = [f for v, f in _commits(spark, table_dir) if v == version]
+    if not folders:
+        raise FileNotFoundError(f"version {version} is not committed under {table_dir}")
+    return spark.read.parquet(folders[-1])
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    version = current_version(spark, table_dir)
-    if version is None:
+    commits = _commits(spark, table_dir)
+    if not commits:
         raise FileNotFoundError(f"no committed version under {table_dir}")
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/v={version}")
+    return spark.read.parquet(commits[-1][1])

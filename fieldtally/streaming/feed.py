@@ -22,20 +22,15 @@ then stop); pass ``{"processingTime": "1 minute"}`` to run continuously.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fieldtally.functions import parse_visit_time_strict
 from fieldtally.functions.times import seconds_between
 from fieldtally.schema import ENTRY_COLUMNS, FEED_SCHEMA
-from fieldtally.session import ship_package
 from fieldtally.sinks.batches import latest_per_key, read_batches, write_batch_once
-from fieldtally.sinks.versioned import read_current, write_new_version
+from fieldtally.sinks.versioned import current_version, has_version, read_current, read_version, write_new_version
 
 LATE_AFTER_HOURS = 48
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
@@ -87,11 +82,21 @@ def _run(query) -> None:
 # --- latest version per entry ---------------------------------------------
 
 def latest_versions(feed: DataFrame) -> DataFrame:
-    """Streaming aggregate: the latest version of every ENTRY_ID."""
+    """Streaming aggregate: the latest version of every ENTRY_ID, and whether
+    rows of that entry arrived in an earlier micro-batch (``_seen_before``).
+
+    ``current_timestamp()`` is the micro-batch's own time in a stream, so an
+    entry whose first row is older than its last row was seen before.
+    """
     order = F.struct("received_at", "upload_id")
     row = F.struct(*[c for c in FEED_COLUMNS if c != "ENTRY_ID"])
-    return feed.groupBy("ENTRY_ID").agg(F.max_by(row, order).alias("v")).select(
-        "ENTRY_ID", *[F.col(f"v.{c}").alias(c) for c in FEED_COLUMNS if c != "ENTRY_ID"]
+    grouped = feed.withColumn("_seen", F.current_timestamp()).groupBy("ENTRY_ID").agg(
+        F.max_by(row, order).alias("v"), F.min("_seen").alias("_first"), F.max("_seen").alias("_last")
+    )
+    return grouped.select(
+        "ENTRY_ID",
+        *[F.col(f"v.{c}").alias(c) for c in FEED_COLUMNS if c != "ENTRY_ID"],
+        (F.col("_first") < F.col("_last")).alias("_seen_before"),
     )
 
 
@@ -104,7 +109,7 @@ def feed_stream_ingest(feed: DataFrame, out_dir: str, trigger: dict | None = Non
     updates = f"{out_dir.rstrip('/')}/updates"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, updates, batch_id)
+        write_batch_once(batch.drop("_seen_before"), updates, batch_id)
 
     _run(_start(latest_versions(feed), out_dir, "update", handle, trigger))
     return current_entries(feed.sparkSession, out_dir)
@@ -122,19 +127,22 @@ def current_entries(spark: SparkSession, out_dir: str) -> DataFrame:
 LATE_COLUMNS = ["upload_id", "ENTRY_ID", "device_id", "SALES_REP_ID", "received_at", "CHECKIN_TIME", "hours_late"]
 
 
-def feed_late_uploads(feed: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame:
-    """Route entries that arrived more than 48 hours after check-in to their
-    own table while the stream runs; one row per (upload_id, ENTRY_ID)."""
-    late = feed.where(is_late()).select(
+def _late_rows(feed: DataFrame) -> DataFrame:
+    return feed.where(is_late()).select(
         "upload_id", "ENTRY_ID", "device_id", "SALES_REP_ID", "received_at", "CHECKIN_TIME",
         delay_hours().alias("hours_late"),
     )
+
+
+def feed_late_uploads(feed: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame:
+    """Route entries that arrived more than 48 hours after check-in to their
+    own table while the stream runs; one row per (upload_id, ENTRY_ID)."""
     target = f"{out_dir.rstrip('/')}/late"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch.dropDuplicates(["upload_id", "ENTRY_ID"]), target, batch_id)
 
-    _run(_start(late, out_dir, "append", handle, trigger))
+    _run(_start(_late_rows(feed), out_dir, "append", handle, trigger))
     return late_uploads_table(feed.sparkSession, out_dir)
 
 
@@ -148,69 +156,43 @@ def late_uploads_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- signed version changes -------------------------------------------------
 
-_CHANGE_SCHEMA = T.StructType([T.StructField("sign", T.IntegerType())] + FEED_SCHEMA.fields)
-# The current version of an entry, with received_at as microseconds.
-_STATE_SCHEMA = T.StructType(
-    [T.StructField("received_us", T.LongType())]
-    + [f for f in FEED_SCHEMA.fields if f.name != "received_at"]
-)
-_STATE_COLUMNS = [f.name for f in _STATE_SCHEMA.fields]
-_CHANGE_COLUMNS = [f.name for f in _CHANGE_SCHEMA.fields]
-
-
-def _plain(value):
-    """A pandas cell as a plain Python value (None for missing)."""
-    if value is None or (isinstance(value, float) and value != value) or value is pd.NaT:
-        return None
-    return value.item() if hasattr(value, "item") else value
-
-
-def _track_versions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat([b for b in batches if len(b)], ignore_index=True)
-    if pdf.empty:
-        return
-    best = pdf.sort_values(["received_at", "upload_id"], kind="mergesort").iloc[-1]
-    received_us = int(pd.Timestamp(best["received_at"]).value // 1000)
-    upload = int(best["upload_id"])
-    rows = []
-    if state.exists:
-        old = dict(zip(_STATE_COLUMNS, state.get))
-        if (received_us, upload) <= (old["received_us"], old["upload_id"]):
-            return
-        old_row = {c: old.get(c) for c in _CHANGE_COLUMNS}
-        old_row["sign"] = -1
-        old_row["received_at"] = pd.Timestamp(old["received_us"], unit="us")
-        rows.append(old_row)
-    new_row = {c: _plain(best[c]) for c in FEED_COLUMNS}
-    new_row["sign"] = 1
-    rows.append(new_row)
-    stored = {**{c: new_row.get(c) for c in _STATE_COLUMNS if c != "received_us"}, "received_us": received_us}
-    state.update(tuple(stored[c] for c in _STATE_COLUMNS))
-    out = pd.DataFrame(rows, columns=_CHANGE_COLUMNS).astype(object)
-    out["received_at"] = pd.to_datetime(out["received_at"])
-    yield out.where(out.notna(), None)
-
-
-def version_changes(feed: DataFrame) -> DataFrame:
-    """Signed change rows: +1 for a new latest version of an entry and -1 for
-    the version it replaces (nothing for retries or older versions)."""
-    ship_package(feed.sparkSession)
-    return feed.groupBy("ENTRY_ID").applyInPandasWithState(
-        _track_versions, _CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def version_deltas(batch: DataFrame, batch_id: int, log_root: str) -> DataFrame:
+    """Signed rows for one micro-batch of ``latest_versions`` output: +1 for
+    each entry's new latest version and -1 for the version it replaces.
 
-
-def _signed_totals(changes: DataFrame, keys: list[str]) -> DataFrame:
+    Replaced versions are looked up in ``log_root`` (this job's log of
+    earlier batches' latest versions) only for entries seen before, which
+    are few; the lookup is a semi-join on those ids, so the log is never
+    rescanned for every entry.  The batch is then added to the log.
+    """
+    spark = batch.sparkSession
+    current = batch.drop("_seen_before")
+    seen_before = batch.where(F.col("_seen_before")).select("ENTRY_ID")
+    deltas = current.withColumn("sign", F.lit(1))
+    if not seen_before.isEmpty():
+        log = read_batches(spark, log_root, FEED_SCHEMA).where(F.col("_batch") < batch_id)
+        previous = latest_per_key(log.join(seen_before, "ENTRY_ID", "left_semi"), ["ENTRY_ID"])
+        deltas = deltas.unionByName(previous.select(*FEED_COLUMNS).withColumn("sign", F.lit(-1)))
+    deltas = deltas.persist()
+    deltas.count()
+    write_batch_once(current, log_root, batch_id)
+    return deltas
+
+
+def _signed_sums(deltas: DataFrame, keys: list[str]) -> DataFrame:
     signed = F.col("sign")
-    return changes.groupBy(*keys).agg(
+    return deltas.groupBy(*keys).agg(
         F.sum(signed * F.coalesce(F.col("TOTAL_VALUE_SOLD"), F.lit(0.0))).alias("value_sum"),
-        F.sum(F.when(F.col("TOTAL_VALUE_SOLD").isNotNull(), signed).otherwise(0)).alias("value_n"),
+        F.sum(F.when(F.col("TOTAL_VALUE_SOLD").isNotNull(), signed).otherwise(0)).cast("long").alias("value_n"),
         F.sum(signed * F.coalesce(F.col("UNIT_SOLD"), F.lit(0.0))).alias("units_sum"),
-        F.sum(F.when(F.col("UNIT_SOLD").isNotNull(), signed).otherwise(0)).alias("units_n"),
+        F.sum(F.when(F.col("UNIT_SOLD").isNotNull(), signed).otherwise(0)).cast("long").alias("units_n"),
         F.sum(signed).cast("long").alias("entries"),
     )
 
 
+_SUMS = ["value_sum", "value_n", "units_sum", "units_n", "entries"]
+
+
 def _finish_totals(totals: DataFrame, keys: list[str], with_units: bool) -> DataFrame:
     cols = [*keys]
     if with_units:
@@ -219,35 +201,56 @@ def _finish_totals(totals: DataFrame, keys: list[str], with_units: bool) -> Data
     return totals.where(F.col("entries") > 0).select(*cols)
 
 
-def _snapshot_handler(table_dir: str, transform):
+def _advance_totals(spark: SparkSession, table_dir: str, batch_id: int, sums: DataFrame, keys: list[str]) -> DataFrame:
+    """Running totals after this batch: the previous totals plus the batch's
+    signed sums, published as the version of this batch (once)."""
+    version = f"{batch_id:012d}"
+    if has_version(spark, table_dir, version):
+        return read_version(spark, table_dir, version)
+    if current_version(spark, table_dir) is None:
+        merged = sums
+    else:
+        merged = (
+            read_current(spark, table_dir)
+            .unionByName(sums)
+            .groupBy(*keys)
+            .agg(*[F.sum(c).alias(c) for c in _SUMS])
+        )
+    write_new_version(merged, table_dir, version)
+    return read_version(spark, table_dir, version)
+
+
+def _totals_job(feed: DataFrame, out_dir: str, keys: list[str], publish, trigger: dict | None) -> None:
+    spark = feed.sparkSession
+    base = out_dir.rstrip("/")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_new_version(transform(batch), table_dir, f"{batch_id:012d}")
+        deltas = version_deltas(batch, batch_id, f"{base}/entries")
+        totals = _advance_totals(spark, f"{base}/sums", batch_id, _signed_sums(deltas, keys), keys)
+        deltas.unpersist()
+        publish(totals, batch_id)
 
-    return handle
+    _run(_start(latest_versions(feed), out_dir, "update", handle, trigger))
 
 
 def stream_rep_value_totals(feed: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame:
     """Running value and entry totals per rep over the latest entry versions."""
-    table = f"{out_dir.rstrip('/')}/totals"
-    totals = _signed_totals(version_changes(feed), ["SALES_REP_ID"])
-    handler = _snapshot_handler(table, lambda b: _finish_totals(b, ["SALES_REP_ID"], False))
-    _run(_start(totals, out_dir, "complete", handler, trigger))
-    return read_current(feed.sparkSession, table)
+    _totals_job(feed, out_dir, ["SALES_REP_ID"], lambda t, i: None, trigger)
+    sums = read_current(feed.sparkSession, f"{out_dir.rstrip('/')}/sums")
+    return _finish_totals(sums, ["SALES_REP_ID"], False)
 
 
 def stream_sku_totals(feed: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame:
     """Running units and value per SKU over the latest entry versions."""
-    table = f"{out_dir.rstrip('/')}/totals"
-    totals = _signed_totals(version_changes(feed), ["SKU_NAME"])
-    handler = _snapshot_handler(table, lambda b: _finish_totals(b, ["SKU_NAME"], True))
-    _run(_start(totals, out_dir, "complete", handler, trigger))
-    return read_current(feed.sparkSession, table)
+    _totals_job(feed, out_dir, ["SKU_NAME"], lambda t, i: None, trigger)
+    sums = read_current(feed.sparkSession, f"{out_dir.rstrip('/')}/sums")
+    return _finish_totals(sums, ["SKU_NAME"], True)
 
 
-def _top_reps(batch: DataFrame, k: int) -> DataFrame:
+def _top_reps(totals: DataFrame, k: int) -> DataFrame:
     from pyspark.sql import Window
 
-    finished = _finish_totals(batch, ["SALES_REP_ID"], False).where(F.col("SALES_REP_ID").isNotNull())
+    finished = _finish_totals(totals, ["SALES_REP_ID"], False).where(F.col("SALES_REP_ID").isNotNull())
     order = [F.col("value").desc_nulls_last(), F.col("SALES_REP_ID").asc()]
     top = finished.orderBy(*order).limit(k)
     return top.select(
@@ -257,70 +260,66 @@ def _top_reps(batch: DataFrame, k: int) -> DataFrame:
 
 def stream_top_reps_by_value(feed: DataFrame, out_dir: str, k: int = 10, trigger: dict | None = None) -> DataFrame:
     """The live top k reps by value, refreshed after every micro-batch."""
-    table = f"{out_dir.rstrip('/')}/ranking"
-    totals = _signed_totals(version_changes(feed), ["SALES_REP_ID"])
-    handler = _snapshot_handler(table, lambda b: _top_reps(b, k))
-    _run(_start(totals, out_dir, "complete", handler, trigger))
-    return read_current(feed.sparkSession, table)
+    spark = feed.sparkSession
+    ranking = f"{out_dir.rstrip('/')}/ranking"
+
+    def publish(totals: DataFrame, batch_id: int) -> None:
+        if not has_version(spark, ranking, f"{batch_id:012d}"):
+            write_new_version(_top_reps(totals, k), ranking, f"{batch_id:012d}")
+
+    _totals_job(feed, out_dir, ["SALES_REP_ID"], publish, trigger)
+    return read_current(spark, ranking)
 
 
 # --- daily value with day closing -------------------------------------------
 
+_DAILY_GRAIN = ["SALES_REP_ID", "Date", "CUSTOMER_ID"]
+
+
 def stream_rep_daily_value(feed: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame:
     """Value, entries and customers per rep and check-in day from on-time
     rows (arrived within 48 hours of check-in); late rows go to ``late``.
 
-    Per micro-batch the changed (rep, day, customer) totals are written as an
-    upsert batch.  A day is closed once the feed has reached its check-in
-    date plus three days (no on-time row can still arrive); the rows of newly
-    closed days are then appended to ``closed``.
+    Per micro-batch the signed changes per (rep, day, customer) are written
+    as a batch of a change log.  A day is closed once the feed has reached
+    its check-in date plus three days (no on-time row can still arrive); the
+    rows of newly closed days are then appended to ``closed``.
     """
     spark = feed.sparkSession
     base = out_dir.rstrip("/")
-    timed = feed.withColumn("_on_time", is_on_time()).withColumn(
-        "Date", F.to_date(parse_visit_time_strict(F.col("CHECKIN_TIME")))
-    )
-    on_time = timed.where(F.col("_on_time")).drop("_on_time", "Date")
-    changes = version_changes(on_time).withColumn(
-        "Date", F.to_date(parse_visit_time_strict(F.col("CHECKIN_TIME")))
-    )
-    grain = ["SALES_REP_ID", "Date", "CUSTOMER_ID"]
-    per_customer = changes.groupBy(*grain).agg(
-        F.sum(F.col("sign") * F.coalesce(F.col("TOTAL_VALUE_SOLD"), F.lit(0.0))).alias("value_sum"),
-        F.sum(F.when(F.col("TOTAL_VALUE_SOLD").isNotNull(), F.col("sign")).otherwise(0)).alias("value_n"),
-        F.sum("sign").cast("long").alias("entries"),
-        F.max("received_at").alias("last_received"),
-    )
+    on_time = feed.where(is_on_time())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, f"{base}/updates", batch_id)
-        progress = batch.agg(F.max("last_received").alias("seen"))
+        deltas = version_deltas(batch, batch_id, f"{base}/entries")
+        dated = deltas.withColumn("Date", F.to_date(parse_visit_time_strict(F.col("CHECKIN_TIME"))))
+        write_batch_once(_signed_sums(dated, _DAILY_GRAIN).drop("units_sum", "units_n"), f"{base}/changes", batch_id)
+        deltas.unpersist()
+        progress = batch.agg(F.max("received_at").alias("seen"))
         write_batch_once(progress, f"{base}/progress", batch_id)
-        seen = read_batches(spark, f"{base}/progress", progress.schema)
-        marks = seen.orderBy("_batch").select("seen", "_batch").collect()
+        marks = read_batches(spark, f"{base}/progress", progress.schema).select("seen", "_batch").collect()
         now = max((m.seen for m in marks if m.seen is not None), default=None)
         before = max((m.seen for m in marks if m.seen is not None and m._batch < batch_id), default=None)
         if now is None or now == before:
             return
-        current = _daily_from_updates(spark, base)
         closes = F.to_timestamp_ntz(F.date_add("Date", 3))
-        newly = current.where((closes <= F.lit(now)) & ((F.lit(before).isNull()) | (closes > F.lit(before))))
+        newly = _daily_from_changes(spark, base).where(
+            (closes <= F.lit(now)) & (F.lit(before).isNull() | (closes > F.lit(before)))
+        )
         write_batch_once(newly, f"{base}/closed", batch_id)
 
-    late = feed.where(is_late())
     late_query = _start(
-        late.select(*LATE_COLUMNS[:-1], delay_hours().alias("hours_late")),
+        _late_rows(feed),
         f"{base}/late_job",
         "append",
         lambda b, i: write_batch_once(b.dropDuplicates(["upload_id", "ENTRY_ID"]), f"{base}/late_job/late", i),
         trigger,
     )
-    _run(_start(per_customer, out_dir, "update", handle, trigger))
+    _run(_start(latest_versions(on_time), out_dir, "update", handle, trigger))
     _run(late_query)
-    return _daily_from_updates(spark, base)
+    return _daily_from_changes(spark, base)
 
 
-def _daily_from_updates(spark: SparkSession, base: str) -> DataFrame:
+def _daily_from_changes(spark: SparkSession, base: str) -> DataFrame:
     schema = T.StructType(
         [
             T.StructField("SALES_REP_ID", T.DoubleType()),
@@ -329,11 +328,14 @@ def _daily_from_updates(spark: SparkSession, base: str) -> DataFrame:
             T.StructField("value_sum", T.DoubleType()),
             T.StructField("value_n", T.LongType()),
             T.StructField("entries", T.LongType()),
-            T.StructField("last_received", T.TimestampNTZType()),
         ]
     )
-    updates = read_batches(spark, f"{base}/updates", schema)
-    current = latest_per_key(updates, ["SALES_REP_ID", "Date", "CUSTOMER_ID"]).where(F.col("entries") > 0)
+    changes = read_batches(spark, f"{base}/changes", schema)
+    current = (
+        changes.groupBy(*_DAILY_GRAIN)
+        .agg(F.sum("value_sum").alias("value_sum"), F.sum("value_n").alias("value_n"), F.sum("entries").alias("entries"))
+        .where(F.col("entries") > 0)
+    )
     return current.groupBy("SALES_REP_ID", "Date").agg(
         F.when(F.sum("value_n") > 0, F.sum("value_sum")).alias("value"),
         F.sum("entries").cast("long").alias("entries"),
