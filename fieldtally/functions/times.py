@@ -31,14 +31,14 @@ def parse_visit_time_strict(col: Column | str) -> Column:
     date with hour 0-23 and minute 0-59.
     """
     c = _c(col)
+    parts = F.split(c, "[/ :]")
 
     def part(i):
-        return F.regexp_extract(c, _VISIT_TIME_PARTS, i).cast("int")
+        return F.get(parts, i).cast("int")
 
-    shaped = c.rlike(_VISIT_TIME_PARTS)
     return F.when(
-        shaped,
-        F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0)),
+        c.rlike(_VISIT_TIME_PARTS),
+        F.try_make_timestamp_ntz(part(2), part(0), part(1), part(3), part(4), F.lit(0)),
     )
 
 

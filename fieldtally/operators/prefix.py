@@ -17,13 +17,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _cut_points(df: DataFrame, primary: str, ranges: int) -> list:
+def _cut_points(df: DataFrame, primary: str, ranges: int) -> list[float]:
+    """Up to ``ranges - 1`` increasing cut points of ``primary`` (as doubles)."""
     if ranges <= 1:
         return []
     fractions = [i / ranges for i in range(1, ranges)]
-    row = df.agg(F.percentile_approx(F.col(primary), fractions, 10000).alias("p")).first()
+    accuracy = max(10000, 4 * ranges)
+    row = df.agg(
+        F.percentile_approx(F.col(primary).cast("double"), fractions, accuracy).alias("p")
+    ).first()
     points = row["p"] if row and row["p"] else []
-    return sorted(set(points))
+    return sorted({float(v) for v in points if v is not None and v == v})
+
+
+def _default_ranges(df: DataFrame) -> int:
+    """Twice the shuffle partitions: as many ranges as the cluster is sized for."""
+    return max(8, 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _range_index(df: DataFrame, primary: str, descending: bool, points: list[float]) -> DataFrame:
+    """Add ``_range``: the index of the primary value's range in the order
+    (binary search over the cut points, in the JVM); NULLs come last."""
+    from pyspark.ml.feature import Bucketizer
+
+    n = len(points) + 1
+    if not points:
+        return df.withColumn("_range", F.when(F.col(primary).isNull(), F.lit(1)).otherwise(F.lit(0)))
+    splits = [float("-inf"), *points, float("inf")]
+    staged = df.withColumn("_key", F.col(primary).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket", handleInvalid="keep").transform(staged)
+    index = F.col("_bucket").cast("int")
+    if descending:
+        index = F.lit(n - 1) - index
+    return bucketed.withColumn(
+        "_range", F.when(F.col(primary).isNull(), F.lit(n)).otherwise(index)
+    ).drop("_key", "_bucket")
 
 
 def prefix_over_order(
@@ -34,7 +62,7 @@ def prefix_over_order(
     sums: dict[str, Column] | None = None,
     peer_maxes: dict[str, Column] | None = None,
     rank_name: str | None = None,
-    ranges: int = 64,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add running columns over the order (``primary``, then ``tiebreak``).
 
@@ -46,23 +74,14 @@ def prefix_over_order(
     """
     sums = dict(sums or {})
     peer_maxes = dict(peer_maxes or {})
+    ranges = ranges or _default_ranges(df)
     points = _cut_points(df.where(F.col(primary).isNotNull()), primary, ranges)
     p = F.col(primary)
-    if points:
-        lits = F.array(*[F.lit(v) for v in points])
-        if descending:
-            before = F.size(F.filter(lits, lambda s: s >= p))
-        else:
-            before = F.size(F.filter(lits, lambda s: s < p))
-        bucket = F.when(p.isNull(), F.lit(len(points) + 1)).otherwise(before)
-    else:
-        bucket = F.when(p.isNull(), F.lit(1)).otherwise(F.lit(0))
-    staged = df
+    staged = _range_index(df, primary, descending, points)
     for name, col in sums.items():
         staged = staged.withColumn(f"_s_{name}", col)
     for name, col in peer_maxes.items():
         staged = staged.withColumn(f"_m_{name}", col)
-    staged = staged.withColumn("_range", bucket)
 
     primary_order = p.desc_nulls_last() if descending else p.asc_nulls_last()
     full_order = [primary_order, *tiebreak]

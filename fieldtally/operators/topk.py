@@ -63,3 +63,32 @@ def top_n_per_group(
         .withColumn(name, F.row_number().over(in_group).cast("long"))
         .where(F.col(name) <= n)
     )
+
+
+def number_within_groups(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    bucket: Column,
+    order: Sequence[Column],
+    name: str,
+) -> DataFrame:
+    """Number the rows of each group 1..n in ``order`` without sorting a whole
+    group in one task.
+
+    ``bucket`` must be non-decreasing along ``order`` (for example the minute
+    of a timestamp that leads the order).  Rows are numbered inside each
+    (group, bucket) slice, and the number of rows in the group's earlier
+    buckets (a small per-bucket count table) is added.
+    """
+    staged = df.withColumn("_bucket", bucket)
+    counts = staged.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *group_cols, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    in_slice = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
+    return (
+        staged.join(offsets, [*group_cols, "_bucket"], "inner")
+        .withColumn(name, (F.col("_before") + F.row_number().over(in_slice)).cast("long"))
+        .drop("_bucket", "_before")
+    )
