@@ -8,7 +8,7 @@ orderings (RFM quintiles) use the range-split running count of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions import with_visit_times
@@ -201,6 +201,45 @@ def customer_territory_components(entries: DataFrame, min_visits: int = 3, hub_r
     )
 
 
+def customer_visit_regularity(entries: DataFrame) -> DataFrame:
+    """How regularly each customer is visited: visits, visit days, weeks with
+    a visit out of the weeks from its first visit to the end of the data,
+    and the mean and longest gap in days between visit days.
+
+    Gaps are taken over one row per customer and day, so a depot visited by
+    every rep is still a short window.
+    """
+    last_week = F.lit(_latest_checkin_date(entries))
+    visits = reconstruct_visits(entries.where(F.col(CID).isNotNull()))
+    days = visits.groupBy(CID, "checkin_date").agg(F.count(F.lit(1)).alias("n"))
+    by_day = Window.partitionBy(CID).orderBy("checkin_date")
+    gaps = days.withColumn("gap", F.datediff("checkin_date", F.lag("checkin_date").over(by_day)))
+    week = F.date_trunc("week", F.col("checkin_date")).cast("date")
+    per_customer = gaps.groupBy(CID).agg(
+        F.sum("n").alias("visits"),
+        F.count(F.lit(1)).alias("visit_days"),
+        F.count_distinct(week).alias("weeks_with_visit"),
+        F.min(week).alias("_first_week"),
+        F.avg("gap").alias("mean_days_between"),
+        F.max("gap").alias("max_days_between"),
+    )
+    span = (F.datediff(F.date_trunc("week", last_week).cast("date"), "_first_week") / 7 + 1).cast("long")
+    return per_customer.select(
+        CID,
+        "visits",
+        "visit_days",
+        "weeks_with_visit",
+        span.alias("span_weeks"),
+        (F.col("weeks_with_visit") / span).alias("week_coverage"),
+        "mean_days_between",
+        F.col("max_days_between").cast("int").alias("max_days_between"),
+    )
+
+
+def customer_visit_regularity_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customer_visit_regularity(load_entries(spark, base_dir))
+
+
 def customer_rfm_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return customer_rfm(load_entries(spark, base_dir))
 
@@ -325,3 +364,19 @@ SELECT rep_a, rep_b, shared, na.n AS customers_a, nb.n AS customers_b,
        shared / (na.n + nb.n - shared) AS jaccard
 FROM p JOIN n na ON na.SALES_REP_ID = rep_a JOIN n nb ON nb.SALES_REP_ID = rep_b
 """
+
+CUSTOMER_VISIT_REGULARITY_SQL = f"""
+WITH {_VISITS},
+last AS (SELECT MAX(CAST(strptime(CHECKIN_TIME, '%m/%d/%Y %H:%M') AS DATE)) AS d FROM field_entries),
+days AS (SELECT CUSTOMER_ID, CAST(tin AS DATE) AS d, COUNT(*) AS n FROM visits
+         WHERE CUSTOMER_ID IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT *, d - LAG(d) OVER (PARTITION BY CUSTOMER_ID ORDER BY d) AS gap,
+             CAST(date_trunc('week', d) AS DATE) AS wk FROM days),
+c AS (SELECT CUSTOMER_ID, SUM(n) AS visits, COUNT(*) AS visit_days, COUNT(DISTINCT wk) AS weeks_with_visit,
+             MIN(wk) AS fw, AVG(gap) AS mean_days_between, MAX(gap) AS max_days_between FROM g GROUP BY 1)
+SELECT CUSTOMER_ID, CAST(visits AS BIGINT) AS visits, visit_days, weeks_with_visit,
+       CAST((CAST(date_trunc('week', (SELECT d FROM last)) AS DATE) - fw) / 7 + 1 AS BIGINT) AS span_weeks,
+       weeks_with_visit / ((CAST(date_trunc('week', (SELECT d FROM last)) AS DATE) - fw) / 7 + 1) AS week_coverage,
+       mean_days_between, CAST(max_days_between AS INTEGER) AS max_days_between
+FROM c
+"""

@@ -223,6 +223,34 @@ def sku_association_rules(
     )
 
 
+def sku_price_by_rep(entries: DataFrame) -> DataFrame:
+    """Each rep's mean unit price of each SKU next to the SKU's median price,
+    to spot discounting or typing errors by rep.  The median is the exact
+    one of ``sku_price_stats``."""
+    sold = entries.where(
+        F.col(SKU).isNotNull()
+        & F.col("SALES_REP_ID").isNotNull()
+        & (F.col("UNIT_SOLD") > 0)
+        & (F.col("TOTAL_VALUE_SOLD") > 0)
+    ).select(SKU, "SALES_REP_ID", (F.col("TOTAL_VALUE_SOLD") / F.col("UNIT_SOLD")).alias("price"))
+    per_rep = sold.groupBy(SKU, "SALES_REP_ID").agg(
+        F.count(F.lit(1)).alias("lines"), F.avg("price").alias("mean_price")
+    )
+    medians = sku_price_stats(entries).select(SKU, F.col("median_price").alias("sku_median_price"))
+    return per_rep.join(medians, SKU).select(
+        SKU,
+        "SALES_REP_ID",
+        "lines",
+        "mean_price",
+        "sku_median_price",
+        (F.col("mean_price") / F.col("sku_median_price")).alias("price_ratio"),
+    )
+
+
+def sku_price_by_rep_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sku_price_by_rep(load_entries(spark, base_dir))
+
+
 def sku_abc_classes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return sku_abc_classes(load_entries(spark, base_dir))
 
@@ -331,3 +359,12 @@ alls AS (SELECT * FROM s1 UNION ALL SELECT * FROM s2 UNION ALL SELECT * FROM s3)
 SELECT items, CAST(len(items) AS INTEGER) AS size, visits, visits / (SELECT n FROM n) AS support
 FROM alls WHERE visits / (SELECT n FROM n) >= 0.001
 """
+
+SKU_PRICE_BY_REP_SQL = """
+WITH p AS (SELECT SKU_NAME, SALES_REP_ID, TOTAL_VALUE_SOLD / UNIT_SOLD AS price FROM field_entries
+           WHERE SKU_NAME IS NOT NULL AND UNIT_SOLD > 0 AND TOTAL_VALUE_SOLD > 0),
+m AS (SELECT SKU_NAME, MEDIAN(price) AS sku_median_price FROM p GROUP BY 1)
+SELECT SKU_NAME, SALES_REP_ID, COUNT(*) AS lines, AVG(price) AS mean_price, sku_median_price,
+       AVG(price) / sku_median_price AS price_ratio
+FROM p JOIN m USING (SKU_NAME) WHERE SALES_REP_ID IS NOT NULL GROUP BY SKU_NAME, SALES_REP_ID, sku_median_price
+"""
