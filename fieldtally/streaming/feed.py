@@ -296,9 +296,10 @@ def stream_rep_daily_value(feed: DataFrame, out_dir: str, trigger: dict | None =
         deltas.unpersist()
         progress = batch.agg(F.max("received_at").alias("seen"))
         write_batch_once(progress, f"{base}/progress", batch_id)
-        marks = read_batches(spark, f"{base}/progress", progress.schema).select("seen", "_batch").collect()
-        now = max((m.seen for m in marks if m.seen is not None), default=None)
-        before = max((m.seen for m in marks if m.seen is not None and m._batch < batch_id), default=None)
+        marks = read_batches(spark, f"{base}/progress", progress.schema).agg(
+            F.max("seen").alias("now"), F.max(F.when(F.col("_batch") < batch_id, F.col("seen"))).alias("before")
+        ).first()
+        now, before = marks["now"], marks["before"]
         if now is None or now == before:
             return
         closes = F.to_timestamp_ntz(F.date_add("Date", 3))

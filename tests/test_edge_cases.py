@@ -160,3 +160,26 @@ def test_no_break_space_name_is_blank(spark):
     ]
     df = spark.createDataFrame(data, ENTRY_SCHEMA)
     assert [r.SALES_REP for r in rr.rank_reps(df).collect()] == ["B"]
+
+
+def test_csv_columns_bind_by_header_name(spark, tmp_path):
+    # Made-up file with the columns in another order.
+    text = (
+        "TOTAL_VALUE_SOLD,SALES_REP,ENTRY_ID,SALES_REP_ID,CUSTOMER_ID,CUSTOMER_CODE,CUSTOMER_NAME,SKU_NAME,"
+        "UNIT_SOLD,CHECKIN_TIME,CHECKOUT_TIME\n"
+        "663.5,REP A,7,663.0,5,C5,Shop,Soap,2.0,3/1/2024 9:00,3/1/2024 9:30\n"
+    )
+    path = tmp_path / "reordered.csv"
+    path.write_text(text, encoding="utf-8")
+    row = read_entries_csv(spark, str(path)).first()
+    assert (row.ENTRY_ID, row.SALES_REP_ID, row.SALES_REP, row.TOTAL_VALUE_SOLD) == (7, 663.0, "REP A", 663.5)
+
+
+def test_malformed_time_is_an_error(spark):
+    from fieldtally.schema import ENTRY_SCHEMA
+
+    # Made-up row whose check-in text is not a time.
+    data = [(1, 1.0, "A", 1, "c", "n", "Soap", 1.0, 5.0, "yesterday", "3/1/2024 9:10")]
+    df = spark.createDataFrame(data, ENTRY_SCHEMA)
+    with pytest.raises(Exception):
+        lb.top_reps_by_time(df).collect()
