@@ -9,6 +9,8 @@ new set of outputs and never removes earlier ones.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,13 +50,21 @@ def leaderboard_export(entries: DataFrame, out_dir: str, k: int = 10) -> DataFra
     """
     spark = entries.sparkSession
     shared = _read_once(entries)
-    written = []
-    try:
-        for name, report in LEADERBOARD_OUTPUTS:
-            result = report(shared, k).cache()
+
+    def write_one(name, report):
+        result = report(shared, k).cache()
+        try:
             write_report_csv(result, f"{out_dir.rstrip('/')}/{name}")
-            written.append((name, result.count()))
+            return name, result.count()
+        finally:
             result.unpersist()
+
+    try:
+        # The reports are independent Spark jobs over the same persisted
+        # input; submitting them together lets the scheduler overlap them.
+        with ThreadPoolExecutor(max_workers=len(LEADERBOARD_OUTPUTS)) as pool:
+            futures = [pool.submit(write_one, name, report) for name, report in LEADERBOARD_OUTPUTS]
+            written = [f.result() for f in futures]
     finally:
         shared.unpersist()
     return spark.createDataFrame(written, "report string, rows bigint")
@@ -88,7 +98,10 @@ def rep_report_export(entries: DataFrame, out_dir: str, k: int = 3, fmt: str = "
             ("transactions", tx, ["report", "Date", "SKU_Index"]),
             ("summary", summary, ["report", "Date"]),
         ]
-        for name, df, order in outputs:
+        manifest = rep_report_manifest(ranking, tx, summary).cache()
+        outputs.append(("manifest", manifest, []))
+
+        def write_one(name, df, order):
             if order:
                 df = df.repartitionByRange(*order).sortWithinPartitions(*order)
                 writer = (as_csv_text(df) if fmt == "csv" else df).write.partitionBy("report")
@@ -99,10 +112,10 @@ def rep_report_export(entries: DataFrame, out_dir: str, k: int = 3, fmt: str = "
                 writer.options(**CSV_OPTIONS).csv(f"{base}/{name}")
             else:
                 writer.parquet(f"{base}/{name}")
-        manifest = rep_report_manifest(ranking, tx, summary).cache()
-        (as_csv_text(manifest) if fmt == "csv" else manifest).coalesce(1).write.mode("errorifexists").options(
-            **(CSV_OPTIONS if fmt == "csv" else {})
-        ).format(fmt).save(f"{base}/manifest")
+
+        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+            for future in [pool.submit(write_one, *o) for o in outputs]:
+                future.result()
         manifest.count()
     finally:
         shared.unpersist()
