@@ -33,6 +33,8 @@ from fieldtally.sinks.batches import latest_per_key, read_batches, write_batch_o
 from fieldtally.sinks.versioned import current_version, has_version, read_current, read_version, write_new_version
 
 LATE_AFTER_HOURS = 48
+# Re-sent entries per micro-batch up to which their ids are looked up by list.
+LOOKUP_BY_LIST = 20000
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
 
 
@@ -162,16 +164,25 @@ def version_deltas(batch: DataFrame, batch_id: int, log_root: str) -> DataFrame:
 
     Replaced versions are looked up in ``log_root`` (this job's log of
     earlier batches' latest versions) only for entries seen before, which
-    are few; the lookup is a semi-join on those ids, so the log is never
-    rescanned for every entry.  The batch is then added to the log.
+    are few.  Up to ``LOOKUP_BY_LIST`` of them are pushed to the scan as an
+    id list (ids grow in recording order, so most log files are skipped by
+    their statistics); more fall back to a semi-join.  The batch is then
+    added to the log.
     """
     spark = batch.sparkSession
     current = batch.drop("_seen_before")
     seen_before = batch.where(F.col("_seen_before")).select("ENTRY_ID")
     deltas = current.withColumn("sign", F.lit(1))
-    if not seen_before.isEmpty():
+    resent = seen_before.limit(LOOKUP_BY_LIST + 1).collect()
+    if resent:
         log = read_batches(spark, log_root, FEED_SCHEMA).where(F.col("_batch") < batch_id)
-        previous = latest_per_key(log.join(seen_before, "ENTRY_ID", "left_semi"), ["ENTRY_ID"])
+        if len(resent) <= LOOKUP_BY_LIST:
+            # A short id list becomes an IN filter on the Parquet scan, so
+            # row groups whose ENTRY_ID range misses every id are skipped.
+            candidates = log.where(F.col("ENTRY_ID").isin([r[0] for r in resent]))
+        else:
+            candidates = log.join(seen_before, "ENTRY_ID", "left_semi")
+        previous = latest_per_key(candidates, ["ENTRY_ID"])
         deltas = deltas.unionByName(previous.select(*FEED_COLUMNS).withColumn("sign", F.lit(-1)))
     deltas = deltas.persist()
     deltas.count()
