@@ -22,6 +22,8 @@ then stop); pass ``{"processingTime": "1 minute"}`` to run continuously.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -186,7 +188,7 @@ def version_deltas(batch: DataFrame, batch_id: int, log_root: str) -> DataFrame:
         deltas = deltas.unionByName(previous.select(*FEED_COLUMNS).withColumn("sign", F.lit(-1)))
     deltas = deltas.persist()
     deltas.count()
-    write_batch_once(current, log_root, batch_id)
+    write_batch_once(current.sortWithinPartitions("ENTRY_ID"), log_root, batch_id)
     return deltas
 
 
@@ -303,7 +305,8 @@ def stream_rep_daily_value(feed: DataFrame, out_dir: str, trigger: dict | None =
     def handle(batch: DataFrame, batch_id: int) -> None:
         deltas = version_deltas(batch, batch_id, f"{base}/entries")
         dated = deltas.withColumn("Date", F.to_date(parse_visit_time_strict(F.col("CHECKIN_TIME"))))
-        write_batch_once(_signed_sums(dated, _DAILY_GRAIN).drop("units_sum", "units_n"), f"{base}/changes", batch_id)
+        sums = _signed_sums(dated, _DAILY_GRAIN).drop("units_sum", "units_n").sortWithinPartitions("Date")
+        write_batch_once(sums, f"{base}/changes", batch_id)
         deltas.unpersist()
         progress = batch.agg(F.max("received_at").alias("seen"))
         write_batch_once(progress, f"{base}/progress", batch_id)
@@ -313,10 +316,11 @@ def stream_rep_daily_value(feed: DataFrame, out_dir: str, trigger: dict | None =
         now, before = marks["now"], marks["before"]
         if now is None or now == before:
             return
-        closes = F.to_timestamp_ntz(F.date_add("Date", 3))
-        newly = _daily_from_changes(spark, base).where(
-            (closes <= F.lit(now)) & (F.lit(before).isNull() | (closes > F.lit(before)))
-        )
+        # A day closes at midnight three days after it: closed by ``now`` and
+        # not yet by ``before`` (date filters that reach the log's scan).
+        last_closed = now.date() - datetime.timedelta(days=3)
+        first_new = None if before is None else before.date() - datetime.timedelta(days=2)
+        newly = _daily_from_changes(spark, base, first_new, last_closed)
         write_batch_once(newly, f"{base}/closed", batch_id)
 
     late_query = _start(
@@ -331,7 +335,9 @@ def stream_rep_daily_value(feed: DataFrame, out_dir: str, trigger: dict | None =
     return _daily_from_changes(spark, base)
 
 
-def _daily_from_changes(spark: SparkSession, base: str) -> DataFrame:
+def _daily_from_changes(
+    spark: SparkSession, base: str, first: datetime.date | None = None, last: datetime.date | None = None
+) -> DataFrame:
     schema = T.StructType(
         [
             T.StructField("SALES_REP_ID", T.DoubleType()),
@@ -343,6 +349,10 @@ def _daily_from_changes(spark: SparkSession, base: str) -> DataFrame:
         ]
     )
     changes = read_batches(spark, f"{base}/changes", schema)
+    if first is not None:
+        changes = changes.where(F.col("Date") >= F.lit(first))
+    if last is not None:
+        changes = changes.where(F.col("Date") <= F.lit(last))
     current = (
         changes.groupBy(*_DAILY_GRAIN)
         .agg(F.sum("value_sum").alias("value_sum"), F.sum("value_n").alias("value_n"), F.sum("entries").alias("entries"))

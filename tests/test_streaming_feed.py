@@ -61,3 +61,20 @@ def test_stream_restart_neither_loses_nor_doubles(spark, tmp_path, job, sql):
         os.link(f, source / os.path.basename(f))
     got = job(fd.read_feed_stream(spark, str(source), max_files_per_trigger=1), out)
     assert_same_rows(got, duckdb_result(base, sql))
+
+
+def test_closed_days_are_final_and_emitted_once(spark, tmp_path):
+    from fieldtally.sinks.batches import read_batches
+
+    base = data_dir("sf0.01")
+    source = str(tmp_path / "feed")
+    _split_feed(base, source, 6)
+    out = str(tmp_path / "out")
+    final = fd.stream_rep_daily_value(fd.read_feed_stream(spark, source, max_files_per_trigger=1), out)
+    final_rows = {(r.SALES_REP_ID, r.Date): (r.value, r.entries, r.customers) for r in final.collect()}
+    closed = read_batches(spark, f"{out}/closed", final.schema).collect()
+    assert closed, "some days close before the feed ends"
+    keys = [(r.SALES_REP_ID, r.Date) for r in closed]
+    assert len(keys) == len(set(keys))
+    for r in closed:
+        assert final_rows[(r.SALES_REP_ID, r.Date)] == (r.value, r.entries, r.customers)
