@@ -88,3 +88,30 @@ def test_rep_workbook_export_sheets(spark, tmp_path):
                 if len(rows) > 1:
                     date_cell = rows[1].find("m:c", NS)
                     assert date_cell.get("s") == "1"
+
+
+def test_missing_input_stops_the_job(spark, tmp_path):
+    import pytest
+
+    with pytest.raises(Exception):
+        exports.leaderboard_export(load_entries(spark, str(tmp_path / "nowhere")), str(tmp_path / "out"))
+
+
+def test_rep_without_rows_gets_header_only_sheets(spark, tmp_path):
+    from fieldtally.schema import ENTRY_SCHEMA
+
+    # Made-up rows: rep 2 ranks but has no check-in, so both its sheets stay empty.
+    data = [
+        (1, 1.0, "A", 1, "c", "n", "Soap", 1.0, 10.0, "3/1/2024 9:00", "3/1/2024 9:10"),
+        (2, 2.0, "B", 1, "c", "n", "Soap", 1.0, 5.0, None, None),
+    ]
+    entries = spark.createDataFrame(data, ENTRY_SCHEMA)
+    out = str(tmp_path / "books")
+    written = {w.rank: w for w in exports.rep_workbook_export(entries, out).collect()}
+    assert (written[2].transaction_rows, written[2].summary_rows) == (0, 0)
+    with zipfile.ZipFile(os.path.join(out, written[2].file_name)) as z:
+        for i in (1, 2):
+            sheet = ET.fromstring(z.read(f"xl/worksheets/sheet{i}.xml"))
+            assert len(sheet.find("m:sheetData", NS).findall("m:row", NS)) == 1
+    manifest = {m.rank: m for m in exports.rep_report_export(entries, str(tmp_path / "reps")).collect()}
+    assert (manifest[2].transaction_rows, manifest[2].summary_rows) == (0, 0)
