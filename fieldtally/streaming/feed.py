@@ -31,12 +31,14 @@ from pyspark.sql import types as T
 from fieldtally.functions import parse_visit_time_strict
 from fieldtally.functions.times import seconds_between
 from fieldtally.schema import ENTRY_COLUMNS, FEED_SCHEMA
-from fieldtally.sinks.batches import latest_per_key, read_batches, write_batch_once
+from fieldtally.sinks.batches import compact_batches, latest_per_key, read_batches, write_batch_once
 from fieldtally.sinks.versioned import current_version, has_version, read_current, read_version, write_new_version
 
 LATE_AFTER_HOURS = 48
 # Re-sent entries per micro-batch up to which their ids are looked up by list.
 LOOKUP_BY_LIST = 20000
+# Micro-batches between compactions of a job's logs.
+COMPACT_EVERY = 50
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
 
 
@@ -113,12 +115,22 @@ def feed_stream_ingest(feed: DataFrame, out_dir: str, trigger: dict | None = Non
     updates = f"{out_dir.rstrip('/')}/updates"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch.drop("_seen_before"), updates, batch_id)
+        write_batch_once(batch.drop("_seen_before").sortWithinPartitions("ENTRY_ID"), updates, batch_id)
+        _maybe_compact(feed.sparkSession, updates, FEED_SCHEMA, batch_id, _latest_entry)
 
     _run(_start(latest_versions(feed), out_dir, "update", handle, trigger))
     return current_entries(feed.sparkSession, out_dir)
 
 
+def _latest_entry(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["ENTRY_ID"])
+
+
+def _maybe_compact(spark: SparkSession, root: str, schema: T.StructType, batch_id: int, merge) -> None:
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        compact_batches(spark, root, schema, batch_id, merge)
+
+
 def current_entries(spark: SparkSession, out_dir: str) -> DataFrame:
     """The entry table kept by ``feed_stream_ingest`` in ``out_dir``."""
     updates = read_batches(spark, f"{out_dir.rstrip('/')}/updates", FEED_SCHEMA)
@@ -189,6 +201,7 @@ def version_deltas(batch: DataFrame, batch_id: int, log_root: str) -> DataFrame:
     deltas = deltas.persist()
     deltas.count()
     write_batch_once(current.sortWithinPartitions("ENTRY_ID"), log_root, batch_id)
+    _maybe_compact(spark, log_root, FEED_SCHEMA, batch_id, _latest_entry)
     return deltas
 
 
@@ -307,6 +320,7 @@ def stream_rep_daily_value(feed: DataFrame, out_dir: str, trigger: dict | None =
         dated = deltas.withColumn("Date", F.to_date(parse_visit_time_strict(F.col("CHECKIN_TIME"))))
         sums = _signed_sums(dated, _DAILY_GRAIN).drop("units_sum", "units_n").sortWithinPartitions("Date")
         write_batch_once(sums, f"{base}/changes", batch_id)
+        _maybe_compact(spark, f"{base}/changes", _CHANGES_SCHEMA, batch_id, _sum_changes)
         deltas.unpersist()
         progress = batch.agg(F.max("received_at").alias("seen"))
         write_batch_once(progress, f"{base}/progress", batch_id)
@@ -335,29 +349,35 @@ def stream_rep_daily_value(feed: DataFrame, out_dir: str, trigger: dict | None =
     return _daily_from_changes(spark, base)
 
 
+_CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("SALES_REP_ID", T.DoubleType()),
+        T.StructField("Date", T.DateType()),
+        T.StructField("CUSTOMER_ID", T.LongType()),
+        T.StructField("value_sum", T.DoubleType()),
+        T.StructField("value_n", T.LongType()),
+        T.StructField("entries", T.LongType()),
+    ]
+)
+
+
+def _sum_changes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_DAILY_GRAIN).agg(
+        F.sum("value_sum").alias("value_sum"),
+        F.sum("value_n").cast("long").alias("value_n"),
+        F.sum("entries").cast("long").alias("entries"),
+    )
+
+
 def _daily_from_changes(
     spark: SparkSession, base: str, first: datetime.date | None = None, last: datetime.date | None = None
 ) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("SALES_REP_ID", T.DoubleType()),
-            T.StructField("Date", T.DateType()),
-            T.StructField("CUSTOMER_ID", T.LongType()),
-            T.StructField("value_sum", T.DoubleType()),
-            T.StructField("value_n", T.LongType()),
-            T.StructField("entries", T.LongType()),
-        ]
-    )
-    changes = read_batches(spark, f"{base}/changes", schema)
+    changes = read_batches(spark, f"{base}/changes", _CHANGES_SCHEMA)
     if first is not None:
         changes = changes.where(F.col("Date") >= F.lit(first))
     if last is not None:
         changes = changes.where(F.col("Date") <= F.lit(last))
-    current = (
-        changes.groupBy(*_DAILY_GRAIN)
-        .agg(F.sum("value_sum").alias("value_sum"), F.sum("value_n").alias("value_n"), F.sum("entries").alias("entries"))
-        .where(F.col("entries") > 0)
-    )
+    current = _sum_changes(changes).where(F.col("entries") > 0)
     return current.groupBy("SALES_REP_ID", "Date").agg(
         F.when(F.sum("value_n") > 0, F.sum("value_sum")).alias("value"),
         F.sum("entries").cast("long").alias("entries"),
