@@ -44,9 +44,8 @@ def top_n_per_group(
     """Rows numbered 1..n inside each group by ``order``; rows beyond n dropped.
 
     ``order`` must be a total order inside each group.  ``salt_cols`` (by
-    default the first ordering-independent key column of the rows, i.e. every
-    column not in ``group_cols``) spreads a group over ``salt_buckets`` slices
-    for the first ranking step.
+    default every column not in ``group_cols``) are hashed to spread a group
+    over ``salt_buckets`` slices for the first ranking step.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
