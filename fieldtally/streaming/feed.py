@@ -157,16 +157,23 @@ def feed_late_uploads(feed: DataFrame, out_dir: str, trigger: dict | None = None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch.dropDuplicates(["upload_id", "ENTRY_ID"]), target, batch_id)
+        _maybe_compact(feed.sparkSession, target, _LATE_SCHEMA, batch_id, _distinct_late)
 
     _run(_start(_late_rows(feed), out_dir, "append", handle, trigger))
     return late_uploads_table(feed.sparkSession, out_dir)
 
 
+def _distinct_late(rows: DataFrame) -> DataFrame:
+    return rows.drop("_batch").dropDuplicates(["upload_id", "ENTRY_ID"])
+
+
+_LATE_SCHEMA = T.StructType(
+    [f for f in FEED_SCHEMA.fields if f.name in LATE_COLUMNS] + [T.StructField("hours_late", T.DoubleType())]
+)
+
+
 def late_uploads_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = T.StructType(
-        [f for f in FEED_SCHEMA.fields if f.name in LATE_COLUMNS] + [T.StructField("hours_late", T.DoubleType())]
-    )
-    rows = read_batches(spark, f"{out_dir.rstrip('/')}/late", schema)
+    rows = read_batches(spark, f"{out_dir.rstrip('/')}/late", _LATE_SCHEMA)
     return rows.dropDuplicates(["upload_id", "ENTRY_ID"]).select(*LATE_COLUMNS)
 
 
@@ -396,7 +403,7 @@ def stream_device_upload_stats(feed: DataFrame, out_dir: str, trigger: dict | No
         F.max(is_late()).alias("late"),
         F.max(delay_hours()).alias("delay"),
     )
-    _run(_start(per_row, out_dir, "update", lambda b, i: write_batch_once(b, f"{base}/updates", i), trigger))
+    keys = ["device_id", "upload_id", "ENTRY_ID"]
     schema = T.StructType(
         [
             T.StructField("device_id", T.StringType()),
@@ -407,7 +414,13 @@ def stream_device_upload_stats(feed: DataFrame, out_dir: str, trigger: dict | No
             T.StructField("delay", T.DoubleType()),
         ]
     )
-    rows = latest_per_key(read_batches(spark, f"{base}/updates", schema), ["device_id", "upload_id", "ENTRY_ID"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(batch, f"{base}/updates", batch_id)
+        _maybe_compact(spark, f"{base}/updates", schema, batch_id, lambda rows: latest_per_key(rows, keys))
+
+    _run(_start(per_row, out_dir, "update", handle, trigger))
+    rows = latest_per_key(read_batches(spark, f"{base}/updates", schema), keys)
     per_upload = rows.groupBy("device_id", "upload_id").agg(
         F.max(F.col("copies") > 1).alias("retried"),
         F.sum("copies").alias("rows"),
@@ -434,7 +447,7 @@ def stream_hourly_arrivals(feed: DataFrame, out_dir: str, trigger: dict | None =
     per_key = feed.groupBy(
         F.date_trunc("hour", F.col("received_at")).alias("window_start"), "upload_id", "SALES_REP_ID"
     ).agg(F.count(F.lit(1)).alias("rows"))
-    _run(_start(per_key, out_dir, "update", lambda b, i: write_batch_once(b, f"{base}/updates", i), trigger))
+    keys = ["window_start", "upload_id", "SALES_REP_ID"]
     schema = T.StructType(
         [
             T.StructField("window_start", T.TimestampNTZType()),
@@ -443,7 +456,13 @@ def stream_hourly_arrivals(feed: DataFrame, out_dir: str, trigger: dict | None =
             T.StructField("rows", T.LongType()),
         ]
     )
-    current = latest_per_key(read_batches(spark, f"{base}/updates", schema), ["window_start", "upload_id", "SALES_REP_ID"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(batch, f"{base}/updates", batch_id)
+        _maybe_compact(spark, f"{base}/updates", schema, batch_id, lambda rows: latest_per_key(rows, keys))
+
+    _run(_start(per_key, out_dir, "update", handle, trigger))
+    current = latest_per_key(read_batches(spark, f"{base}/updates", schema), keys)
     return current.groupBy("window_start").agg(
         F.sum("rows").cast("long").alias("rows"),
         F.count_distinct("upload_id").alias("uploads"),

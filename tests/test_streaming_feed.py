@@ -80,7 +80,11 @@ def test_closed_days_are_final_and_emitted_once(spark, tmp_path):
         assert final_rows[(r.SALES_REP_ID, r.Date)] == (r.value, r.entries, r.customers)
 
 
-@pytest.mark.parametrize("job,sql", [JOBS[0], JOBS[2], JOBS[5]], ids=["ingest", "rep_totals", "daily"])
+@pytest.mark.parametrize(
+    "job,sql",
+    [JOBS[0], JOBS[1], JOBS[2], JOBS[5], JOBS[6], JOBS[7]],
+    ids=["ingest", "late", "rep_totals", "daily", "devices", "hourly"],
+)
 def test_compacted_logs_give_the_same_result(spark, tmp_path, monkeypatch, job, sql):
     monkeypatch.setattr(fd, "COMPACT_EVERY", 2)
     base = data_dir("odd")
@@ -88,5 +92,6 @@ def test_compacted_logs_give_the_same_result(spark, tmp_path, monkeypatch, job,
     _split_feed(base, source, 5)
     out = str(tmp_path / "out")
     got = job(fd.read_feed_stream(spark, source, max_files_per_trigger=1), out)
-    assert os.path.isdir(os.path.join(out, "updates" if job is fd.feed_stream_ingest else ("changes" if job is fd.stream_rep_daily_value else "entries"), "_base"))
+    logs = {fd.feed_late_uploads: "late", fd.stream_rep_daily_value: "changes", fd.stream_rep_value_totals: "entries"}
+    assert os.path.isdir(os.path.join(out, logs.get(job, "updates"), "_base"))
     assert_same_rows(got, duckdb_result(base, sql))
