@@ -2,8 +2,8 @@
 
 Arrow hands a Python task its texts as one run of UTF-8 bytes.  Everything
 here works on that run with numpy: word bounds come from a table of separator
-bytes, and a word's hash is a polynomial over its bytes, so no Python object
-is made per word.  Two different words share a hash with a chance of about
+bytes, and words are hashed eight bytes at a time, so no Python object is made
+per word.  Two different words share a hash with a chance of about
 2^-64 per pair.
 """
 
@@ -17,7 +17,6 @@ import pyarrow as pa
 
 #: Bytes of text that one numpy pass looks at; bounds the memory of a task.
 BLOCK_BYTES = 4 << 20
-_PIECE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C13)
 
 
@@ -44,7 +43,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE) | np.uint64(1)
+#: Keeps the first 0 to 8 bytes of a little-endian number.
+_LEADING = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -103,26 +103,22 @@ def words_of(texts: pa.Array, separators: np.ndarray = SPACES, lower: bool = Tru
     begins[cuts[joined]] = True
     stops[cuts[joined]] = True
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops)
-    values = np.where(separators, np.uint64(0), _BYTE_VALUES)
-    return Words(_hash_words(data, starts, values), np.searchsorted(starts, bounds), starts, ends, bounds, data)
-
-
-def _hash_words(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
-    out = np.empty(len(starts), np.uint64)
-    nexts = np.append(starts[1:], len(data))
-    powers = np.ones(1, np.uint64)
-    i = 0
-    while i < len(starts):
-        low = starts[i]
-        j = max(i + 1, int(np.searchsorted(nexts, low + _PIECE_BYTES, "right")))
-        lengths = nexts[i:j] - starts[i:j]
-        if lengths.max() > len(powers):
-            powers = np.cumprod(np.full(2 * lengths.max(), _BASE, np.uint64), dtype=np.uint64)
-        own = starts[i:j] - low
-        place = np.arange(nexts[j - 1] - low) - np.repeat(own, lengths)
-        out[i:j] = np.add.reduceat(values[data[low : nexts[j - 1]]] * powers[place], own)
-        i = j
-    return mix(out)
+    return Words(_hash_words(data, starts, ends), np.searchsorted(starts, bounds), starts, ends, bounds, data)
+
+
+def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Take in eight bytes of every word that still has some, until none has."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eight_from = np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))
+    left = ends - starts
+    out = left.astype(np.uint64)
+    rows, at = np.arange(len(starts)), starts
+    while len(rows):
+        chunk = eight_from[at] & _LEADING[np.minimum(left, 8)]
+        out[rows] = mix(out[rows] * _BASE + chunk)
+        more = left > 8
+        rows, at, left = rows[more], at[more] + 8, left[more] - 8
+    return out
 
 
 def runs_of(words: np.ndarray, length: int) -> np.ndarray:
