@@ -151,3 +151,11 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str, limit: int = BLOCK_BYTE
             to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + limit, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+
+
+def beginnings(words: Words, length: int) -> np.ndarray:
+    """Hash of the first ``length`` (up to 8) bytes of each word; words of
+    fewer bytes are taken whole."""
+    padded = np.append(words.data, np.zeros(8, np.uint8))
+    eight_from = np.ndarray((len(words.data) + 1,), "<u8", padded, strides=(1,))
+    return mix(eight_from[words.starts] & _LEADING[np.minimum(words.ends - words.starts, length)]) + np.uint64(length)
