@@ -216,42 +216,37 @@ def _scorer(tagger: Tagger):
     return score
 
 
-def toxicity(documents: DataFrame, labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Rows (doc_id, score, spans), one per document.
 
-    ``labelled`` has rows (doc_id, text, toxic); up to ``sample_rows`` of them,
-    chosen by a hash of doc_id, fit the model, and rows without a label are
-    left out.  ``score`` is the chance that the document is toxic, ``spans``
+    ``labels`` has rows (doc_id, toxic) that mark documents as toxic (1) or not
+    (0).  The model is fitted on up to ``sample_rows`` of them, chosen by a hash
+    of doc_id.  ``score`` is the chance that the document is toxic, ``spans``
     the character offsets of its toxic passages.  A null text counts as an
     empty one, which has no spans and a low score.  Without labels of both
     kinds no token is toxic and all scores are the share of toxic labels.
     """
     ship_package(documents.sparkSession)
-    sample = (
-        labelled.where("toxic is not null")
-        .select(F.xxhash64("doc_id").alias("place"), F.col("text").cast("string").alias("text"), F.col("toxic").cast("double").alias("toxic"))
-        .orderBy("place", "toxic", "text")
+    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
+    chosen = (
+        known.join(docs.select("doc_id"), "doc_id", "left_semi")
+        .withColumn("place", F.xxhash64("doc_id"))
+        .orderBy("place", "doc_id")
         .limit(sample_rows)
-        .toArrow()
     )
+    sample = docs.join(F.broadcast(chosen), "doc_id").select("place", "text", "toxic").toArrow()
+    sample = sample.sort_by([("place", "ascending"), ("text", "ascending")]).combine_chunks()
     tagger = fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return docs.mapInArrow(_scorer(tagger), "doc_id long, score double, spans array<struct<start: int, end: int>>")
 
 
-def labelled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that ``labels`` marks as toxic (1) or not (0)."""
-    known = labels.where("doc_id is not null and toxic is not null")
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return documents.select("doc_id", "text").join(known, "doc_id")
-
-
 def toxicity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score ``documents``, learning from three quarters of ``labels`` and
     holding out the rest, chosen by a checksum of doc_id."""
     documents = spark.read.parquet(f"{base_dir}/documents.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
-    labelled = labelled_documents(documents, spark.read.parquet(f"{base_dir}/labels.parquet")).where(~held_out)
-    return toxicity(documents, labelled).select(
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet").where(~held_out)
+    return toxicity(documents, labels).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "spans"
     )

@@ -42,10 +42,10 @@ def rows():
 
 
 def test_held_out_documents_and_offsets(spark, rows):
-    labelled = spark.createDataFrame(rows[:450], "doc_id long, text string, toxic int")
-    got = toxicity(spark.createDataFrame(rows[450:], "doc_id long, text string, score int"), labelled).collect()
-    assert len(got) == 150
-    for r in got:
+    labels = spark.createDataFrame([(i, toxic) for i, _, toxic in rows[:450]], "doc_id long, toxic int")
+    got = toxicity(spark.createDataFrame(rows, "doc_id long, text string, score int"), labels).collect()
+    assert len(got) == 600
+    for r in got[450:]:
         text, toxic = rows[r.doc_id][1:]
         assert (r.score >= 0.3) == bool(toxic)
         found = [text[s.start : s.end].lower() for s in r.spans]
@@ -53,11 +53,13 @@ def test_held_out_documents_and_offsets(spark, rows):
 
 
 def test_odd_rows_and_missing_labels(spark, documents, rows):
-    labelled = spark.createDataFrame([*rows[:300], (None, None, 1), (900, "", None)], "doc_id long, text string, toxic int")
-    odd = [(1, None), (2, ""), (3, " . \n"), (None, "word1"), (4, "blorkus " * 60000), (4, "é")]
-    got = toxicity(documents(odd), labelled).collect()
+    labels = [(i, toxic) for i, _, toxic in rows[:300]] + [(None, 1), (900, None), (901, 1), (0, 1)]
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    odd = [(1001, None), (1002, ""), (1003, " . \n"), (None, "word1"), (1004, "blorkus " * 60000), (1004, "é")]
+    docs = documents([(i, text) for i, text, _ in rows[:300]] + odd)
+    got = [r for r in toxicity(docs, labels).collect() if r.doc_id is None or r.doc_id > 1000]
     assert len(got) == 6 and all(0 <= r.score <= 1 for r in got)
-    assert {r.doc_id for r in got if r.spans} == {4} and sum(r.score >= 0.3 for r in got) == 1
-    none = toxicity(documents(odd), labelled.limit(0)).collect()
-    assert len(none) == 6 and not any(r.spans for r in none)
-    assert toxicity(documents([]), labelled).collect() == []
+    assert {r.doc_id for r in got if r.spans} == {1004} and sum(r.score >= 0.3 for r in got) == 1
+    none = toxicity(docs, labels.limit(0)).collect()
+    assert len(none) == 306 and not any(r.spans for r in none)
+    assert toxicity(documents([]), labels).collect() == []
