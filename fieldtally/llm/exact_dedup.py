@@ -17,35 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldtally.llm.exchange import golomb_decode, golomb_encode
 from fieldtally.session import ship_package
 
 HASH_BITS = 48
 
 
-def golomb_encode(values: np.ndarray) -> bytes:
-    """Code sorted distinct integers as gaps: the quotients by a power of two
-    in unary, then the remainders in binary."""
-    gaps = np.diff(values, prepend=0)
-    width = max(0, int(np.log2(max(1.0, gaps.mean())))) if len(gaps) else 0
-    stops = np.cumsum((gaps >> width) + 1)
-    unary = np.zeros(int(stops[-1]) if len(stops) else 0, np.uint8)
-    unary[stops - 1] = 1
-    rests = (gaps[:, None] >> np.arange(width)) & 1
-    head = np.array([len(values), width, len(unary)], "<i8").tobytes()
-    return head + np.packbits(unary).tobytes() + np.packbits(rests.astype(np.uint8)).tobytes()
-
-
-def golomb_decode(code: bytes) -> np.ndarray:
-    """The integers that ``golomb_encode`` was given."""
-    n, width, unary_bits = np.frombuffer(code, "<i8", 3)
-    body = np.frombuffer(code, np.uint8, offset=24)
-    cut = -(-int(unary_bits) // 8)
-    stops = np.flatnonzero(np.unpackbits(body[:cut], count=int(unary_bits)))
-    quotients = np.diff(stops, prepend=-1) - 1
-    rests = np.unpackbits(body[cut:], count=int(n * width)).reshape(int(n), int(width)).astype(np.int64)
-    return np.cumsum((quotients << int(width)) + (rests << np.arange(int(width))).sum(axis=1, dtype=np.int64))
-
-
 def _send(owners: int):
     span = -(-(1 << HASH_BITS) // owners)
 

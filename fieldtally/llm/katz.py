@@ -21,17 +21,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.llm.exact_dedup import golomb_decode, golomb_encode
+from fieldtally.llm.exchange import MESSAGE, golomb_decode, golomb_encode, messages, pack
 from fieldtally.llm.words import blocks, mix, words_of
 from fieldtally.session import ship_package
 
 #: Bytes of text in one block.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 _BITS = 52
 _START, _END = mix(np.array([1, 2], np.uint64))
-_KEPT = "kind string, block long, part int, keys binary, data binary"
 
 
 class Block:
@@ -61,20 +60,6 @@ def _parts(keys: np.ndarray, tables: int) -> Iterator[tuple[int, slice]]:
     return ((int(k), slice(cuts[k], cuts[k + 1])) for k in np.flatnonzero(np.diff(cuts)))
 
 
-def _rows(rows: list[tuple]) -> pa.Table:
-    kinds = (pa.string(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
-    names = ("kind", "block", "part", "keys", "data")
-    columns = list(zip(*rows, strict=True)) or [[]] * 5
-    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
-
-
-def _pack(table: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-        out.write_table(table)
-    return sink.getvalue().to_pybytes()
-
-
 def _send(tables: int):
     """Blocks of documents, and their words and pairs with training counts."""
 
@@ -83,11 +68,11 @@ def _send(tables: int):
             name = (TaskContext.get().partitionId() << 32) + n
             block = Block(batch["text"])
             learn = np.repeat(batch["learn"].to_numpy(zero_copy_only=False), np.diff(block.first))
-            rows = [("text", name, 0, None, _pack(pa.table(batch)))]
+            rows = [("text", name, 0, None, pack(pa.table(batch)))]
             for kind, keys, place in (("word", block.words, block.word), ("pair", block.pairs, block.pair)):
                 counts = np.bincount(place, learn, minlength=len(keys)).astype("<i4")
                 rows += [(kind, name, k, golomb_encode(keys[p]), counts[p].tobytes()) for k, p in _parts(keys, tables)]
-            yield from _rows(rows).to_batches()
+            yield from messages(rows).to_batches()
 
     return send
 
@@ -109,7 +94,7 @@ def _merge(table: pa.Table) -> pa.Table:
         to = at + len(own)
         rows.append((kind, block, part, np.packbits(reporting[at:to]).tobytes(), totals[place[at:to]].astype("<i8").tobytes()))
         at = to
-    return _rows(rows)
+    return messages(rows)
 
 
 def discounts(seen: np.ndarray) -> np.ndarray:
@@ -182,9 +167,9 @@ def _apply(model: Model, tables: int):
         place = np.cumsum(used) - 1
         pending = pa.table({"text": text.astype(np.int32), "context": place[block.context[waiting]].astype(np.int32)})
         keys, sums = block.words[used], np.stack([freed[used], covered[used]], axis=1)
-        rows = [("scored", name, 0, _pack(pending), _pack(scored))]
+        rows = [("scored", name, 0, pack(pending), pack(scored))]
         rows += [("context", name, k, golomb_encode(keys[p]), sums[p].tobytes()) for k, p in _parts(keys, tables)]
-        return _rows(rows)
+        return messages(rows)
 
     return apply
 
@@ -200,7 +185,7 @@ def _weigh(table: pa.Table) -> pa.Table:
     ends = np.cumsum([len(k) for k in keys])
     parts = [weights[to - len(k) : to].astype("<f8").tobytes() for k, to in zip(keys, ends, strict=True)]
     named = zip(table["block"].to_pylist(), table["part"].to_pylist(), parts, strict=True)
-    return _rows([("weight", block, part, None, data) for block, part, data in named])
+    return messages([("weight", block, part, None, data) for block, part, data in named])
 
 
 def _finish(table: pa.Table) -> pa.Table:
@@ -231,15 +216,15 @@ def katz_scores(documents: DataFrame, held_out) -> DataFrame:
     tables = int(spark.conf.get("spark.sql.shuffle.partitions"))
     learn = ~F.coalesce(held_out, F.lit(False))
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), learn.alias("learn"))
-    sent = docs.mapInArrow(_send(tables), _KEPT).persist()
-    merged = sent.where("kind <> 'text'").groupBy("kind", "part").applyInArrow(_merge, _KEPT).persist()
+    sent = docs.mapInArrow(_send(tables), MESSAGE).persist()
+    merged = sent.where("kind <> 'text'").groupBy("kind", "part").applyInArrow(_merge, MESSAGE).persist()
     sums = {kind: np.zeros(DISCOUNTED + 5, np.int64) for kind in ("word", "pair")}
     for row in merged.where("block = -1").select("kind", "data").collect():
         sums[row["kind"]] += np.frombuffer(row["data"], "<i8")
     model = Model(sums["word"], sums["pair"])
     replies = merged.where("block >= 0").unionAll(sent.where("kind = 'text'"))
-    applied = replies.groupBy("block").applyInArrow(_apply(model, tables), _KEPT).persist()
-    weights = applied.where("kind = 'context'").groupBy("part").applyInArrow(_weigh, _KEPT)
+    applied = replies.groupBy("block").applyInArrow(_apply(model, tables), MESSAGE).persist()
+    weights = applied.where("kind = 'context'").groupBy("part").applyInArrow(_weigh, MESSAGE)
     scores = applied.where("kind = 'scored'").unionAll(weights).groupBy("block").applyInArrow(
         _finish, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )

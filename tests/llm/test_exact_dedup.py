@@ -7,14 +7,15 @@ import re
 import numpy as np
 
 from fieldtally.llm import exact_dedup as ed
+from fieldtally.llm.exchange import golomb_decode, golomb_encode
 
 
 def test_golomb_codes_are_an_exact_round_trip():
     rng = np.random.default_rng(1)
     for n, top in ((0, 10), (1, 1), (1, 1 << 48), (5, 6), (1000, 1001), (3000, 1 << 48)):
         values = np.unique(rng.integers(0, top, n))
-        code = ed.golomb_encode(values)
-        assert ed.golomb_decode(code).tolist() == values.tolist()
+        code = golomb_encode(values)
+        assert golomb_decode(code).tolist() == values.tolist()
     assert len(code) < 3000 * 5.2
 
 
