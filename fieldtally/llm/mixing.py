@@ -49,24 +49,22 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return staged.select("source", "source_size", target.alias("target"))
 
 
-def mix_sources(
-    documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 0
-) -> DataFrame:
-    """Rows (doc_id, size, source_size, target, taken, copies), one per input row.
+def _place(seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")), 64 - sum(ROUNDS))
 
-    ``size`` counts the words of the text (null: 0), ``copies`` says how often
-    the mix takes the document and ``taken`` how many words that makes.  Each
-    source's taken words differ from its target by less than one document.
-    The choice depends on doc_id and ``seed`` alone.  Rows without a source
-    form a source of their own; rows without doc_id or that repeat one share a
-    place and are taken together.
-    """
-    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 64 - sum(ROUNDS))
-    sized = documents.select(
+
+def _sized(documents: DataFrame, seed: int) -> DataFrame:
+    return documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(_WORD)), F.lit(0)).cast("long").alias("size"),
-    ).withColumn("place", place).persist()
+        _place(seed).alias("place"),
+    )
+
+
+def _limits(sized: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
+    """One row per source: how often all its documents are taken (``whole``),
+    and below which place they are taken once more (``threshold``)."""
     sources = source_targets(
         sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most
     )
@@ -90,17 +88,49 @@ def mix_sources(
         F.col("source").alias("cut_source"),
         (F.col("bucket") + (F.col("left") * 2 >= F.col("words")).cast("long")).alias("threshold"),
     )
-    limits = sources.join(last, F.col("source").eqNullSafe(F.col("cut_source")), "left").select(
+    return sources.join(last, F.col("source").eqNullSafe(F.col("cut_source")), "left").select(
         F.col("source").alias("of_source"), "source_size", "target", "whole", "threshold"
     )
+
+
+def _copies() -> Column:
     below = F.coalesce(F.col("place") < F.col("threshold"), F.col("target") > F.col("whole") * F.col("source_size"))
+    return (F.col("whole") + below.cast("long")).cast("int")
+
+
+def mix_sources(
+    documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 0
+) -> DataFrame:
+    """Rows (doc_id, size, source_size, target, taken, copies), one per input row.
+
+    ``size`` counts the words of the text (null: 0), ``copies`` says how often
+    the mix takes the document and ``taken`` how many words that makes.  Each
+    source's taken words differ from its target by less than one document.
+    The choice depends on doc_id and ``seed`` alone.  Rows without a source
+    form a source of their own; rows without doc_id or that repeat one share a
+    place and are taken together.
+    """
+    sized = _sized(documents, seed).persist()
+    limits = _limits(sized, weights, share, most)
     return (
         sized.join(limits, F.col("source").eqNullSafe(F.col("of_source")))
-        .withColumn("copies", (F.col("whole") + below.cast("long")).cast("int"))
+        .withColumn("copies", _copies())
         .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
     )
 
 
+def take_mix(
+    documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 0
+) -> DataFrame:
+    """The documents that ``mix_sources`` takes, with all their columns; one
+    that is taken twice is there twice."""
+    limits = _limits(_sized(documents, seed).persist(), weights, share, most)
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")
+    staged = documents.select(row, _place(seed).alias("place"), F.col("source").cast("string").alias("source"))
+    joined = staged.join(limits, F.col("source").eqNullSafe(F.col("of_source")))
+    return joined.select("row", F.explode(F.array_repeat(F.lit(0), _copies()))).select("row.*")
+
+
 def _same_bucket(rows: DataFrame, cuts: DataFrame) -> DataFrame:
     """Rows that lie in their source's boundary bucket, with what is left of
     the budget there."""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fieldtally.llm.mixing import mix_sources
+from fieldtally.llm.mixing import mix_sources, take_mix
 
 
 def _targets(sizes, weights=(3, 1, 2), share=1.5):
@@ -55,3 +55,12 @@ def test_larger_budget_keeps_what_a_smaller_one_takes(documents):
 
 def test_empty_table(documents):
     assert mix_sources(documents([])).collect() == []
+
+
+def test_taken_documents_keep_their_columns(documents):
+    docs = documents([(i, "w " * (i % 5)) for i in range(200)] + [(None, "no id")])
+    expected = {r.doc_id: r.copies for r in mix_sources(docs).collect()}
+    taken = take_mix(docs)
+    assert taken.columns == docs.columns
+    rows = [r.doc_id for r in taken.collect()]
+    assert {i: rows.count(i) for i in expected} == expected
