@@ -51,3 +51,14 @@ def pack(table: pa.Table) -> bytes:
     with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
         out.write_table(table)
     return sink.getvalue().to_pybytes()
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """Counts as compressed bytes; most are small and alike."""
+    raw = values.astype("<i8").tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def expand(data: bytes) -> np.ndarray:
+    """The counts that ``squeeze`` was given."""
+    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True), "<i8")

@@ -17,19 +17,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.llm.exchange import MESSAGE, golomb_decode, golomb_encode, messages, pack
+from fieldtally.llm.exchange import MESSAGE, expand, golomb_decode, golomb_encode, messages, pack, squeeze
 from fieldtally.llm.words import blocks, mix, words_of
 from fieldtally.session import ship_package
 
 #: Bytes of text in one block.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
+#: Count tables for each shuffle partition.
+TABLES_PER_PARTITION = 3
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
-_BITS = 52
+_BITS = 50
 _START, _END = mix(np.array([1, 2], np.uint64))
 
 
@@ -50,6 +53,7 @@ class Block:
             (mix(before + mix(tokens)) >> shift).astype(np.int64), return_index=True, return_inverse=True
         )
         self.end = int(np.searchsorted(self.words, int(_END >> shift)))
+        self.word, self.pair = self.word.astype(np.int32), self.pair.astype(np.int32)
         #: Each token's context as an index of ``words``; the start stands in for the end, which is no context.
         self.context = np.append(self.end, self.word[:-1])
         self.context[self.first[:-1]] = self.end
@@ -70,8 +74,8 @@ def _send(tables: int):
             learn = np.repeat(batch["learn"].to_numpy(zero_copy_only=False), np.diff(block.first))
             rows = [("text", name, 0, None, pack(pa.table(batch)))]
             for kind, keys, place in (("word", block.words, block.word), ("pair", block.pairs, block.pair)):
-                counts = np.bincount(place, learn, minlength=len(keys)).astype("<i4")
-                rows += [(kind, name, k, golomb_encode(keys[p]), counts[p].tobytes()) for k, p in _parts(keys, tables)]
+                counts = np.bincount(place, learn, minlength=len(keys))
+                rows += [(kind, name, k, golomb_encode(keys[p]), squeeze(counts[p])) for k, p in _parts(keys, tables)]
             yield from messages(rows).to_batches()
 
     return send
@@ -82,17 +86,17 @@ def _merge(table: pa.Table) -> pa.Table:
     pair's first block learns that it is to report it.  Block -1 gets the
     number of n-grams that occur once, twice and so on, all, and their sum."""
     keys = [golomb_decode(k.as_py()) for k in table["keys"]]
-    counts = np.concatenate([np.frombuffer(c.as_py(), "<i4") for c in table["data"]])
+    counts = np.concatenate([expand(c.as_py()) for c in table["data"]])
     found, one, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
     totals = np.bincount(place, counts).astype(np.int64)
     reporting = np.zeros(len(place), bool)
     reporting[one] = True
     kind, part = table["kind"][0].as_py(), table["part"][0].as_py()
     sums = np.append(np.bincount(np.minimum(totals, DISCOUNTED + 2), minlength=DISCOUNTED + 3), [(totals > 0).sum(), totals.sum()])
-    rows, at = [(kind, -1, part, None, sums.astype("<i8").tobytes())], 0
+    rows, at = [(kind, -1, part, None, squeeze(sums))], 0
     for block, own in zip(table["block"].to_pylist(), keys, strict=True):
         to = at + len(own)
-        rows.append((kind, block, part, np.packbits(reporting[at:to]).tobytes(), totals[place[at:to]].astype("<i8").tobytes()))
+        rows.append((kind, block, part, np.packbits(reporting[at:to]).tobytes(), squeeze(totals[place[at:to]])))
         at = to
     return messages(rows)
 
@@ -127,8 +131,8 @@ class Model:
 
 
 def _totals(table: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    rows = sorted((r for r in table.to_pylist() if r["kind"] == kind), key=lambda r: r["part"])
-    counts = [np.frombuffer(r["data"], "<i8") for r in rows]
+    rows = table.filter(pa.compute.equal(table["kind"], kind)).sort_by("part").to_pylist()
+    counts = [expand(r["data"]) for r in rows]
     marks = [np.unpackbits(np.frombuffer(r["keys"], np.uint8), count=len(c)) for r, c in zip(rows, counts, strict=True)]
     return np.concatenate(counts), np.concatenate(marks).astype(bool)
 
@@ -138,7 +142,8 @@ def _apply(model: Model, tables: int):
     what this block's pairs add to those."""
 
     def apply(table: pa.Table) -> pa.Table:
-        name, packed = next((r["block"], r["data"]) for r in table.to_pylist() if r["kind"] == "text")
+        text = table.filter(pa.compute.equal(table["kind"], "text"))
+        name, packed = text["block"][0].as_py(), text["data"][0].as_py()
         docs = pa.ipc.open_stream(packed).read_all().combine_chunks()
         block = Block(docs["text"].combine_chunks())
         (words, _), (pairs, reporting) = _totals(table, "word"), _totals(table, "pair")
@@ -213,14 +218,14 @@ def katz_scores(documents: DataFrame, held_out) -> DataFrame:
     """
     spark = documents.sparkSession
     ship_package(spark)
-    tables = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tables = TABLES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     learn = ~F.coalesce(held_out, F.lit(False))
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), learn.alias("learn"))
     sent = docs.mapInArrow(_send(tables), MESSAGE).persist()
     merged = sent.where("kind <> 'text'").groupBy("kind", "part").applyInArrow(_merge, MESSAGE).persist()
     sums = {kind: np.zeros(DISCOUNTED + 5, np.int64) for kind in ("word", "pair")}
     for row in merged.where("block = -1").select("kind", "data").collect():
-        sums[row["kind"]] += np.frombuffer(row["data"], "<i8")
+        sums[row["kind"]] += expand(row["data"])
     model = Model(sums["word"], sums["pair"])
     replies = merged.where("block >= 0").unionAll(sent.where("kind = 'text'"))
     applied = replies.groupBy("block").applyInArrow(_apply(model, tables), MESSAGE).persist()

@@ -22,7 +22,7 @@ from fieldtally.llm.words import NOT_ALPHANUMERIC, Words, beginnings, blocks, by
 from fieldtally.session import ship_package
 
 #: Labelled documents that the model is fitted on, at most.
-SAMPLE_ROWS = 3000
+SAMPLE_ROWS = 2000
 #: Bytes of the word beginnings that are features besides the word itself.
 BEGINNINGS = (4, 5, 6)
 #: Words of one chain; a longer sentence becomes several chains.
@@ -166,7 +166,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Tagger:
     seen_moves = np.bincount(2 * marked[at - 1] + marked[at], minlength=4).reshape(2, 2)
     past, past_bias, past_moves = np.full(len(names) + 1, 1e-6), 1e-6, np.full((2, 2), 1e-6)
     for _ in range(PASSES if marked.any() else 0):
-        scores = tagger.bias + tagger.weights[columns].sum(axis=0)
+        scores = tagger.bias + sum(tagger.weights[row] for row in columns)
         chances, expected = marginals(scores, bounds, tagger.moves)
         missing = marked - chances
         slope = sum(np.bincount(row, missing, minlength=len(names) + 1) for row in columns) - 0.01 * tagger.weights
