@@ -135,7 +135,7 @@ def rep_value_rank_all(entries: DataFrame) -> DataFrame:
         .agg(F.sum("TOTAL_VALUE_SOLD").alias("value"))
     )
     total = values.agg(F.sum("value")).first()[0]
-    with_share = values.withColumn("share", F.col("value") / F.lit(total).cast("double"))
+    with_share = values.withColumn("share", F.try_divide(F.col("value"), F.lit(total).cast("double")))
     return prefix_over_order(
         with_share,
         "value",

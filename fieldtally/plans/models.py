@@ -107,26 +107,26 @@ def visit_conversion_model(entries: DataFrame, recent_days: int = 14, prior_weig
 
 # --- forecasts -------------------------------------------------------------------
 
-def rep_daily_value_forecast(entries: DataFrame, horizon: int = 7, weeks: int = 8) -> DataFrame:
+def rep_daily_value_forecast(entries: DataFrame, horizon: int = 7, half_life_weeks: float = 4.0) -> DataFrame:
     """Each rep's daily value for the ``horizon`` days after the data ends.
 
-    A robust seasonal forecast: the value for a date is the median of the
-    rep's daily values on the same weekday over the last ``weeks`` weeks
-    (days without sales count as zero).  Medians keep the occasional huge
-    entry from dominating the forecast; each median is over at most
-    ``weeks`` values.
+    A robust seasonal forecast: the value for a date is the weighted median of
+    all the rep's daily values on the same weekday (days without sales count
+    as zero).  A day's weight halves every ``half_life_weeks`` weeks.  Medians
+    keep the occasional huge entry from dominating the forecast.
     """
     as_of = _as_of(entries)
     counted = with_visit_times(
         entries.where(F.col(RID).isNotNull() & F.col("TOTAL_VALUE_SOLD").isNotNull() & F.col("CHECKIN_TIME").isNotNull())
     )
     daily = counted.groupBy(RID, F.col("checkin_date").alias("Date")).agg(F.sum("TOTAL_VALUE_SOLD").alias("v"))
-    start = F.date_sub(F.lit(as_of), 7 * weeks - 1)
     reps = daily.groupBy(RID).agg(F.min("Date").alias("first"))
-    calendar = reps.select(RID, F.explode(F.sequence(F.greatest("first", start), F.lit(as_of))).alias("Date"))
+    calendar = reps.select(RID, F.explode(F.sequence("first", F.lit(as_of))).alias("Date"))
     filled = calendar.join(daily, [RID, "Date"], "left").withColumn("v", F.coalesce("v", F.lit(0.0)))
+    age = F.datediff(F.lit(as_of), F.col("Date")) / F.lit(7.0 * half_life_weeks)
+    weight = F.ceil(F.pow(F.lit(2.0), 20 - age)).cast("long")
     profile = filled.groupBy(RID, F.weekday("Date").alias("wd")).agg(
-        F.median("v").alias("forecast_value"), F.count(F.lit(1)).alias("weeks_seen")
+        F.percentile("v", F.lit(0.5), weight).alias("forecast_value"), F.count(F.lit(1)).alias("weeks_seen")
     )
     future = reps.select(RID, F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")).select(
         RID, F.date_add(F.lit(as_of), F.col("step")).alias("Date")
@@ -139,9 +139,10 @@ def rep_daily_value_forecast(entries: DataFrame, horizon: int = 7, weeks: int =
     )
 
 
-def sku_demand_forecast(entries: DataFrame, horizon_weeks: int = 4, fit_weeks: int = 8) -> DataFrame:
+def sku_demand_forecast(entries: DataFrame, horizon_weeks: int = 4, half_life_weeks: float = 4.0) -> DataFrame:
     """Weekly units per SKU for the next ``horizon_weeks`` weeks from a linear
-    trend fitted to the last ``fit_weeks`` complete weeks (never below zero)."""
+    trend over all complete weeks (never below zero).  A week's weight in the
+    fit halves every ``half_life_weeks`` weeks."""
     as_of = _as_of(entries)
     rows = with_visit_times(entries.where(F.col("SKU_NAME").isNotNull() & F.col("UNIT_SOLD").isNotNull() & F.col("CHECKIN_TIME").isNotNull()))
     week = F.to_date(F.date_trunc("week", F.col("checkin_ts")))
@@ -149,17 +150,23 @@ def sku_demand_forecast(entries: DataFrame, horizon_weeks: int = 4, fit_weeks: i
     weekly = rows.groupBy("SKU_NAME", week.alias("week")).agg(F.sum("UNIT_SOLD").alias("units")).where(
         F.col("week") <= last_full
     )
-    first_fit = F.date_sub(last_full, 7 * (fit_weeks - 1))
     skus = weekly.groupBy("SKU_NAME").agg(F.min("week").alias("first"))
     calendar = skus.select(
-        "SKU_NAME", F.explode(F.sequence(F.greatest("first", first_fit), last_full, F.expr("INTERVAL 7 DAYS"))).alias("week")
+        "SKU_NAME", F.explode(F.sequence("first", last_full, F.expr("INTERVAL 7 DAYS"))).alias("week")
     )
     filled = calendar.join(weekly, ["SKU_NAME", "week"], "left").withColumn("units", F.coalesce("units", F.lit(0.0)))
     idx = (F.datediff("week", last_full) / 7).cast("double")
-    fit = filled.groupBy("SKU_NAME").agg(
-        F.regr_slope("units", idx).alias("slope"),
-        F.regr_intercept("units", idx).alias("intercept"),
-        F.avg("units").alias("mean"),
+    w, x, y = F.pow(F.lit(2.0), idx / half_life_weeks), idx, F.col("units")
+    terms = {"w": w, "wx": w * x, "wy": w * y, "wxx": w * x * x, "wxy": w * x * y}
+    sums = filled.groupBy("SKU_NAME").agg(*[F.sum(term).alias(name) for name, term in terms.items()])
+    slope = F.try_divide(
+        F.col("w") * F.col("wxy") - F.col("wx") * F.col("wy"), F.col("w") * F.col("wxx") - F.col("wx") * F.col("wx")
+    )
+    fit = sums.withColumn("slope", slope).select(
+        "SKU_NAME",
+        "slope",
+        ((F.col("wy") - F.col("slope") * F.col("wx")) / F.col("w")).alias("intercept"),
+        (F.col("wy") / F.col("w")).alias("mean"),
     )
     future = fit.select("SKU_NAME", "slope", "intercept", "mean", F.explode(F.sequence(F.lit(1), F.lit(horizon_weeks))).alias("step"))
     trend = F.col("intercept") + F.col("slope") * F.col("step")
@@ -290,7 +297,7 @@ def rep_next_visit_recommendation(entries: DataFrame, n: int = 5, default_interv
     expected = (F.greatest(F.col("value"), F.lit(0.0)) / F.col("visits")) * (
         (F.col("converted") + 1) / (F.col("visits") + 2)
     )
-    due = F.least(days_since / F.greatest(F.coalesce(interval, F.lit(default_interval_days)), F.lit(1.0)), F.lit(3.0))
+    due = F.log1p(days_since / F.greatest(F.coalesce(interval, F.lit(default_interval_days)), F.lit(1.0)))
     scored = pairs.select(
         RID, CID, (expected * due).alias("score"), days_since.alias("days_since_last_visit"), expected.alias("expected_value"), "visits"
     )

@@ -99,9 +99,10 @@ def rep_id_name_conflicts(entries: DataFrame) -> DataFrame:
 def late_synced_entries(entries: DataFrame) -> DataFrame:
     """Entries whose ENTRY_ID is higher than that of entries checked in more
     than a day after them: recorded_by is the latest check-in date among all
-    rows with a smaller or equal ENTRY_ID."""
+    rows with a smaller or equal ENTRY_ID.  Repeated rows count once; each
+    version of an entry has a row of its own."""
     timed = with_visit_times(
-        entries.where(F.col("ENTRY_ID").isNotNull() & F.col("CHECKIN_TIME").isNotNull())
+        entries.distinct().where(F.col("ENTRY_ID").isNotNull() & F.col("CHECKIN_TIME").isNotNull())
     ).select("ENTRY_ID", RID, "checkin_date")
     running = prefix_over_order(
         timed, "ENTRY_ID", False, peer_maxes={"recorded_by": F.col("checkin_date")}
@@ -109,7 +110,7 @@ def late_synced_entries(entries: DataFrame) -> DataFrame:
     late = running.withColumn("days_late", F.datediff("recorded_by", "checkin_date").cast("int")).where(
         F.col("days_late") > 1
     )
-    return late.select("ENTRY_ID", RID, "checkin_date", "recorded_by", "days_late").distinct()
+    return late.select("ENTRY_ID", RID, "checkin_date", "recorded_by", "days_late")
 
 
 def entry_history_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,9 +146,9 @@ HAVING COUNT(DISTINCT SALES_REP) >= 2
 
 LATE_SYNCED_ENTRIES_SQL = """
 WITH t AS (SELECT ENTRY_ID, SALES_REP_ID, CAST(strptime(CHECKIN_TIME, '%m/%d/%Y %H:%M') AS DATE) AS checkin_date
-           FROM field_entries WHERE ENTRY_ID IS NOT NULL AND CHECKIN_TIME IS NOT NULL),
+           FROM (SELECT DISTINCT * FROM field_entries) WHERE ENTRY_ID IS NOT NULL AND CHECKIN_TIME IS NOT NULL),
 r AS (SELECT *, MAX(checkin_date) OVER (ORDER BY ENTRY_ID RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS recorded_by FROM t)
-SELECT DISTINCT ENTRY_ID, SALES_REP_ID, checkin_date, recorded_by, CAST(recorded_by - checkin_date AS INTEGER) AS days_late
+SELECT ENTRY_ID, SALES_REP_ID, checkin_date, recorded_by, CAST(recorded_by - checkin_date AS INTEGER) AS days_late
 FROM r WHERE recorded_by - checkin_date > 1
 """
 

@@ -30,11 +30,11 @@ def sku_abc_classes(entries: DataFrame) -> DataFrame:
         values, "value", True, tiebreak=[F.col(SKU).asc_nulls_last()], sums={"_upto": F.col("value")}
     )
     t = F.lit(total).cast("double")
-    before = (F.col("_upto") - F.col("value")) / t
+    before = F.try_divide(F.col("_upto") - F.col("value"), t)
     return running.select(
         SKU,
         "value",
-        (F.col("_upto") / t).alias("cumulative_share"),
+        F.try_divide(F.col("_upto"), t).alias("cumulative_share"),
         F.when(before < 0.80, "A").when(before < 0.95, "B").otherwise("C").alias("class"),
     )
 

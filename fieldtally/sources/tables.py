@@ -39,13 +39,15 @@ def load_export_lines(spark: SparkSession, base_dir: str, name: str = "entry_exp
 def read_entries_csv(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
     """Read entries from CSV files with a header row.
 
-    Columns bind by header name, so a file with its columns in another order
-    still reads correctly; a missing path or a malformed line stops the read.
+    Columns bind by header name, whatever their order.  Files that are read
+    together must have the same header: a file with another one, a missing
+    path or a malformed line stops the read.
     """
     reader = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
