@@ -10,6 +10,7 @@ likeliest one, and runs of likely tokens are returned as offsets.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +23,7 @@ from fieldtally.llm.words import NOT_ALPHANUMERIC, Words, beginnings, blocks, by
 from fieldtally.session import ship_package
 
 #: Labelled documents that the model is fitted on, at most.
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 3000
 #: Bytes of the word beginnings that are features besides the word itself.
 BEGINNINGS = (4, 5, 6)
 #: Words of one chain; a longer sentence becomes several chains.
@@ -193,6 +194,13 @@ def _logistic(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _fit_sample(sample: pa.Table) -> pa.Table:
+    """The model fitted on a labelled sample, as one pickled value."""
+    sample = sample.sort_by([("place", "ascending"), ("text", "ascending")]).combine_chunks()
+    tagger = fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
+    return pa.table({"tagger": [pickle.dumps(tagger)]})
+
+
 def _scorer(tagger: Tagger):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text", 1 << 20):
@@ -221,7 +229,8 @@ def toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
 
     ``labels`` has rows (doc_id, toxic) that mark documents as toxic (1) or not
     (0).  The model is fitted on up to ``sample_rows`` of them, chosen by a hash
-    of doc_id.  ``score`` is the chance that the document is toxic, ``spans``
+    of doc_id; one task fits it and only the model reaches the driver.
+    ``score`` is the chance that the document is toxic, ``spans``
     the character offsets of its toxic passages.  A null text counts as an
     empty one, which has no spans and a low score.  Without labels of both
     kinds no token is toxic and all scores are the share of toxic labels.
@@ -235,9 +244,9 @@ def toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
         .orderBy("place", "doc_id")
         .limit(sample_rows)
     )
-    sample = docs.join(F.broadcast(chosen), "doc_id").select("place", "text", "toxic").toArrow()
-    sample = sample.sort_by([("place", "ascending"), ("text", "ascending")]).combine_chunks()
-    tagger = fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
+    sample = docs.join(F.broadcast(chosen), "doc_id").select("place", "text", "toxic")
+    fitted = sample.groupBy().applyInArrow(_fit_sample, "tagger binary").first()
+    tagger = pickle.loads(fitted["tagger"]) if fitted else fit(pa.array([], pa.string()), np.zeros(0))
     return docs.mapInArrow(_scorer(tagger), "doc_id long, score double, spans array<struct<start: int, end: int>>")
 
 
