@@ -5,7 +5,8 @@ values each are computed per document; every pair of small hashes forms one
 table key, so 20 MinHash values give 45 keys of four values.  Two documents
 with a Jaccard similarity of 0.85 share a key with a chance of 0.9999.
 
-Documents that share keys, directly or through others, form a candidate group.
+Documents that share keys, directly or through others, form a candidate group:
+each key ties its documents to the first of them, which leaves few distinct ties.
 Groups are then compared on the full shingle sets, so every link is exact.  A
 large group is dealt out as pairs of blocks, each small enough for one task;
 a task returns the components it finds, never the pairs.
@@ -149,8 +150,9 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     named = sketches.where("doc_id is not null and n_shingles > 0")
     leads = named.groupBy(*same).agg(F.min_by("keys", "doc_id").alias("keys"), F.min("doc_id").alias("first_id"))
     entries = leads.select("first_id", F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    groups = bipartite_components(entries.join(shared, "key"), "first_id", "key").select(
+    hubs = entries.groupBy("key").agg(F.min("first_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    spokes = entries.join(hubs, "key").select("first_id", "hub")
+    groups = bipartite_components(spokes, "first_id", "hub").select(
         F.col("first_id").alias("doc_id"), F.col("component").alias("group")
     )
     members = groups.join(named.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), "doc_id").persist()
