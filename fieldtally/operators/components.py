@@ -18,13 +18,34 @@ from pyspark.sql import functions as F
 from fieldtally.session import checkpoint_root
 
 
+def component_labels(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Rows (left, component) for every left node with an edge; ``component``
+    is the smallest left id of its component."""
+    return _propagate(_links(edges, left, right), left, right)
+
+
 def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """Rows (left, component, right nodes, left nodes) for every left node
-    with an edge; ``component`` is the smallest left id of its component."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
+    """``component_labels`` with the numbers of right and left nodes of each
+    component, as component_right and component_left."""
+    links = _links(edges, left, right)
+    labels = _propagate(links, left, right)
+    right_of = links.join(labels, left).select(right, "component").distinct()
+    sizes_right = right_of.groupBy("component").agg(F.count(F.lit(1)).alias("component_right"))
+    sizes_left = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_left"))
+    return (
+        labels.join(sizes_right, "component", "left")
+        .join(sizes_left, "component", "left")
+        .select(left, "component", "component_right", "component_left")
+    )
+
+
+def _links(edges: DataFrame, left: str, right: str) -> DataFrame:
+    checkpoint_root(edges.sparkSession)
     links = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
-    links = links.checkpoint()
+    return links.checkpoint()
+
+
+def _propagate(links: DataFrame, left: str, right: str) -> DataFrame:
     labels = links.select(left).distinct().withColumn("label", F.col(left))
     while True:
         right_labels = links.join(labels, left).groupBy(right).agg(F.min("label").alias("rlabel"))
@@ -41,13 +62,4 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
-            break
-    right_of = links.join(labels, left).select(right, F.col("label").alias("component")).distinct()
-    sizes_right = right_of.groupBy("component").agg(F.count(F.lit(1)).alias("component_right"))
-    sizes_left = labels.groupBy(F.col("label").alias("component")).agg(F.count(F.lit(1)).alias("component_left"))
-    return (
-        labels.withColumnRenamed("label", "component")
-        .join(sizes_right, "component", "left")
-        .join(sizes_left, "component", "left")
-        .select(left, "component", "component_right", "component_left")
-    )
+            return labels.withColumnRenamed("label", "component")
