@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.llm.words import blocks, mix, runs_of, whole_runs, words_of
-from fieldtally.operators.components import bipartite_components
+from fieldtally.operators.components import component_labels
 from fieldtally.session import ship_package
 
 SHINGLE_WORDS = 5
@@ -152,7 +152,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     entries = leads.select("first_id", F.explode("keys").alias("key"))
     hubs = entries.groupBy("key").agg(F.min("first_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     spokes = entries.join(hubs, "key").select("first_id", "hub")
-    groups = bipartite_components(spokes, "first_id", "hub").select(
+    groups = component_labels(spokes, "first_id", "hub").select(
         F.col("first_id").alias("doc_id"), F.col("component").alias("group")
     )
     members = groups.join(named.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), "doc_id").persist()
@@ -170,7 +170,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
         .groupBy("group", "a", "b")
         .applyInArrow(_compare(percent), "doc_id long, lead long")
     )
-    components = bipartite_components(found, "doc_id", "lead").select(
+    components = component_labels(found, "doc_id", "lead").select(
         F.col("doc_id").alias("first_id"), F.col("component").alias("component_id")
     )
     reached = leads.select(*same, "first_id").join(components, "first_id", "left").select(
