@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldtally.operators.topk import number_within_groups
+
 
 def _cut_points(df: DataFrame, primary: str, ranges: int) -> list[float]:
     """Up to ``ranges - 1`` increasing cut points of ``primary`` (as doubles)."""
@@ -54,6 +56,15 @@ def _range_index(df: DataFrame, primary: str, descending: bool, points: list[flo
     ).drop("_key", "_bucket")
 
 
+def number_by_ranges(df: DataFrame, group_cols: Sequence[str], order: str, name: str) -> DataFrame:
+    """Number the rows of each group 1..n by the number column ``order``,
+    whose values are distinct within a group.  Groups of any size are split
+    into ranges."""
+    points = _cut_points(df, order, _default_ranges(df))
+    staged = _range_index(df, order, False, points)
+    return number_within_groups(staged, group_cols, F.col("_range"), [F.col(order)], name).drop("_range")
+
+
 def prefix_over_order(
     df: DataFrame,
     primary: str,

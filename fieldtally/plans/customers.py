@@ -8,13 +8,16 @@ orderings (RFM quintiles) use the range-split running count of
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions import with_visit_times
 from fieldtally.operators.components import bipartite_components
 from fieldtally.operators.pairs import pairs_within_groups
-from fieldtally.operators.prefix import prefix_over_order
+from fieldtally.operators.prefix import number_by_ranges, prefix_over_order
 from fieldtally.operators.visits import reconstruct_visits
 from fieldtally.sources import load_entries
 
@@ -28,11 +31,34 @@ def _latest_checkin_date(entries: DataFrame):
 
 
 def _quintile(df: DataFrame, primary: str, descending: bool, name: str, n: int) -> DataFrame:
-    numbered = prefix_over_order(
-        df, primary, descending, tiebreak=[F.col(CID).asc_nulls_last()], sums={"_i": F.lit(1)}
-    )
-    score = F.lit(1) + F.floor(F.lit(5) * (F.col("_i") - 1) / F.lit(n))
-    return numbered.withColumn(name, score.cast("int")).drop("_i")
+    """Add the quintile (1-5) of each of the ``n`` customers in the order of
+    ``primary``, ties by id.
+
+    Each customer is compared with the first one of quintiles 2 to 5.  Only
+    customers whose value is that of such a first one are put in order of id.
+    """
+    begins = [i for i in (-(-k * n // 5) + 1 for k in range(1, 5)) if i <= n]
+    if not begins:
+        return df.withColumn(name, F.lit(1))
+    value = F.col(primary)
+    counts = df.groupBy(primary).agg(F.count(F.lit(1)).alias("_n"))
+    counts = prefix_over_order(counts, primary, descending, sums={"_upto": F.col("_n")})
+    counts = counts.select(primary, (F.col("_upto") - F.col("_n")).alias("before"), "_upto")
+    holds = [(F.col("before") < i) & (F.col("_upto") >= i) for i in begins]
+    holders = counts.where(reduce(or_, holds)).collect()
+    at = F.coalesce(*[F.when(value.eqNullSafe(F.lit(h[primary])), F.lit(k)) for k, h in enumerate(holders)])
+    tied = number_by_ranges(df.select(CID, at.alias("at")).where("at is not null"), ["at"], CID, "i")
+    firsts = [(F.col("at") == k) & F.col("i").isin([i - h.before for i in begins]) for k, h in enumerate(holders)]
+    score = F.lit(1)
+    for first in tied.where(reduce(or_, firsts)).collect():
+        holder = holders[first["at"]]
+        edge = holder[primary]
+        beyond = F.lit(False)
+        if edge is not None:
+            beyond = F.coalesce(value < edge if descending else value > edge, F.lit(True))
+        reached = beyond | (value.eqNullSafe(F.lit(edge)) & (F.col(CID) >= first[CID]))
+        score = score + reached.cast("int") * begins.count(holder.before + first["i"])
+    return df.withColumn(name, score.cast("int"))
 
 
 def customer_rfm(entries: DataFrame) -> DataFrame:

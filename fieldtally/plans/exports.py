@@ -82,6 +82,7 @@ def rep_report_export(entries: DataFrame, out_dir: str, k: int = 3, fmt: str = "
     Both tables are range-partitioned by (report, date, index) before the
     write, so a busy rep's rows are spread over several ordered files and
     the files of one report folder, read in name order, are in date order.
+    A ranked rep without rows gets a file with a header only.
     """
     if fmt not in ("csv", "parquet"):
         raise ValueError("fmt must be 'csv' or 'parquet'")
@@ -101,7 +102,7 @@ def rep_report_export(entries: DataFrame, out_dir: str, k: int = 3, fmt: str = "
         manifest = rep_report_manifest(ranking, tx, summary).cache()
         outputs.append(("manifest", manifest, []))
 
-        def write_one(name, df, order):
+        def write_one(folder, df, order):
             if order:
                 df = df.repartitionByRange(*order).sortWithinPartitions(*order)
                 writer = (as_csv_text(df) if fmt == "csv" else df).write.partitionBy("report")
@@ -109,19 +110,28 @@ def rep_report_export(entries: DataFrame, out_dir: str, k: int = 3, fmt: str = "
                 writer = (as_csv_text(df) if fmt == "csv" else df).coalesce(1).write
             writer = writer.mode("errorifexists")
             if fmt == "csv":
-                writer.options(**CSV_OPTIONS).csv(f"{base}/{name}")
+                writer.options(**CSV_OPTIONS).csv(folder)
             else:
-                writer.parquet(f"{base}/{name}")
+                writer.parquet(folder)
 
         with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-            for future in [pool.submit(write_one, *o) for o in outputs]:
+            for future in [pool.submit(write_one, f"{base}/{name}", df, order) for name, df, order in outputs]:
                 future.result()
-        manifest.count()
+        for rep in manifest.collect():
+            for name, df, rows in (("transactions", tx, rep.transaction_rows), ("summary", summary, rep.summary_rows)):
+                if not rows:
+                    folder = f"{base}/{name}/report={_partition_text(rep.report)}"
+                    write_one(folder, df.drop("report").limit(0), [])
     finally:
         shared.unpersist()
     return manifest
 
 
+def _partition_text(value: str) -> str:
+    """``value`` as Spark spells it in the name of a partition folder."""
+    return "".join(f"%{ord(c):02X}" if c < " " or c in "\x7f\"#%'*/:=?\\{[]^" else c for c in value)
+
+
 def rep_report_manifest(ranking: DataFrame, tx: DataFrame, summary: DataFrame) -> DataFrame:
     """One row per ranked rep: report name and rows in each of its tables."""
     tx_rows = tx.groupBy("rank").agg(F.count(F.lit(1)).alias("transaction_rows"))

@@ -48,11 +48,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def job_folder(spark: SparkSession, job: str) -> str:
+    """The folder of ``job`` under the shared root, the same in every run."""
+    return f"{checkpoint_root(spark).rstrip('/')}/fieldtally/{job}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique (not yet created) folder for one run of ``job`` under
     the shared root."""
-    root = checkpoint_root(spark)
-    return f"{root.rstrip('/')}/fieldtally/{job}/{uuid.uuid4().hex}"
+    return f"{job_folder(spark, job)}/{uuid.uuid4().hex}"
 
 
 _SHIPPED: set[str] = set()

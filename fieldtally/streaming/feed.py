@@ -9,10 +9,9 @@ Two building blocks serve all jobs:
 
 * ``latest_versions`` keeps the latest version per ENTRY_ID with a streaming
   ``max_by`` aggregation (JVM state, checkpointed) in update mode;
-* ``version_changes`` keeps each entry's current version in keyed state and
-  emits signed change rows: -1 for a version that is replaced, +1 for its
-  replacement.  Sums over the change rows are the totals of the current
-  versions, so downstream aggregations retract corrected values.
+* ``version_deltas`` turns each micro-batch of them into signed rows: -1 for
+  a version that is replaced, +1 for its replacement.  Sums over these rows
+  are the totals of the current versions, so corrected values are retracted.
 
 Every job checkpoints to ``<out_dir>/_checkpoint`` and writes through
 idempotent batch folders, so a stop and restart neither loses nor doubles
@@ -35,8 +34,6 @@ from fieldtally.sinks.batches import compact_batches, latest_per_key, read_batch
 from fieldtally.sinks.versioned import current_version, has_version, read_current, read_version, write_new_version
 
 LATE_AFTER_HOURS = 48
-# Re-sent entries per micro-batch up to which their ids are looked up by list.
-LOOKUP_BY_LIST = 20000
 # Micro-batches between compactions of a job's logs.
 COMPACT_EVERY = 50
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
@@ -69,10 +66,20 @@ def is_on_time() -> Column:
 
 
 def _start(df: DataFrame, out_dir: str, mode: str, handler, trigger: dict | None):
+    def handle_once_computed(batch: DataFrame, batch_id: int) -> None:
+        # Handlers use a batch several times; its stateful steps run once.
+        # New columns drop the batch's sort order, which Spark can't cache;
+        # their metadata keeps the optimizer from undoing that.
+        batch = batch.select(*[F.col(c).alias(c, metadata={"batch": batch_id}) for c in batch.columns]).persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     writer = (
         df.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{out_dir.rstrip('/')}/_checkpoint")
-        .foreachBatch(handler)
+        .foreachBatch(handle_once_computed)
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
@@ -185,24 +192,19 @@ def version_deltas(batch: DataFrame, batch_id: int, log_root: str) -> DataFrame:
 
     Replaced versions are looked up in ``log_root`` (this job's log of
     earlier batches' latest versions) only for entries seen before, which
-    are few.  Up to ``LOOKUP_BY_LIST`` of them are pushed to the scan as an
-    id list (ids grow in recording order, so most log files are skipped by
-    their statistics); more fall back to a semi-join.  The batch is then
-    added to the log.
+    are few: a semi-join, with their range of ids pushed to the scan (ids
+    grow in recording order, so old log files are skipped by their
+    statistics).  The batch is then added to the log.
     """
     spark = batch.sparkSession
     current = batch.drop("_seen_before")
     seen_before = batch.where(F.col("_seen_before")).select("ENTRY_ID")
     deltas = current.withColumn("sign", F.lit(1))
-    resent = seen_before.limit(LOOKUP_BY_LIST + 1).collect()
-    if resent:
+    low, high = seen_before.agg(F.min("ENTRY_ID"), F.max("ENTRY_ID")).first()
+    if low is not None:
         log = read_batches(spark, log_root, FEED_SCHEMA).where(F.col("_batch") < batch_id)
-        if len(resent) <= LOOKUP_BY_LIST:
-            # A short id list becomes an IN filter on the Parquet scan, so
-            # row groups whose ENTRY_ID range misses every id are skipped.
-            candidates = log.where(F.col("ENTRY_ID").isin([r[0] for r in resent]))
-        else:
-            candidates = log.join(seen_before, "ENTRY_ID", "left_semi")
+        in_range = log.where(F.col("ENTRY_ID").between(low, high))
+        candidates = in_range.join(seen_before, "ENTRY_ID", "left_semi")
         previous = latest_per_key(candidates, ["ENTRY_ID"])
         deltas = deltas.unionByName(previous.select(*FEED_COLUMNS).withColumn("sign", F.lit(-1)))
     deltas = deltas.persist()

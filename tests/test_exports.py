@@ -115,3 +115,7 @@ def test_rep_without_rows_gets_header_only_sheets(spark, tmp_path):
             assert len(sheet.find("m:sheetData", NS).findall("m:row", NS)) == 1
     manifest = {m.rank: m for m in exports.rep_report_export(entries, str(tmp_path / "reps")).collect()}
     assert (manifest[2].transaction_rows, manifest[2].summary_rows) == (0, 0)
+    for table in ("transactions", "summary"):
+        folder = tmp_path / "reps" / table / f"report={manifest[2].report}"
+        lines = [line for part in folder.glob("*.csv") for line in part.read_text().splitlines()]
+        assert len(lines) == 1 and lines[0].count(",") > 3

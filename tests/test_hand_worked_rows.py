@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from fieldtally.plans import daily, models, quality, skus, visits
+from fieldtally.plans import customers, daily, models, quality, skus, visits
 from fieldtally.schema import ENTRY_SCHEMA
 from fieldtally.sources import read_entries_csv
 from fieldtally.sources.export_csv import LINE_PATTERN
@@ -67,3 +67,20 @@ def test_csv_files_with_other_headers_stop_the_read(spark, tmp_path):
 def test_a_very_long_quoted_field_is_one_field(spark):
     line = '1,"' + 'x""y,' * 40000 + '",2'
     assert spark.createDataFrame([(line,)], "line string").where(f"line rlike '{LINE_PATTERN}'").count() == 1
+
+
+@pytest.mark.parametrize("n", [1, 2, 4, 23])
+def test_customers_with_equal_values_are_split_into_quintiles_by_id(spark, n):
+    # All but every seventh customer were last seen on the same day.
+    days = {c: 4 if c % 7 else 3 for c in range(1, n + 1)}
+    values = {c: float(c % 3) for c in days}
+    entries = _entries(spark, [
+        (c, 1, c, "a", 1.0, values[c], f"2/{day}/2025 9:00", f"2/{day}/2025 9:10") for c, day in days.items()
+    ])
+    got = {r.CUSTOMER_ID: (r.r_score, r.f_score, r.m_score) for r in customers.customer_rfm(entries).collect()}
+
+    def scores(measure):
+        return {c: 1 + 5 * i // n for i, c in enumerate(sorted(days, key=lambda c: (measure[c], c)))}
+
+    r, f, m = scores(days), scores(dict.fromkeys(days, 1)), scores(values)
+    assert got == {c: (r[c], f[c], m[c]) for c in days}
