@@ -24,7 +24,8 @@ def canonical_text(name: str | None) -> str | None:
 
 @F.pandas_udf(T.StringType())
 def _canonical_udf(names: pd.Series) -> pd.Series:
-    return names.map(canonical_text, na_action="ignore")
+    spelled = {name: canonical_text(name) for name in names.unique()}
+    return names.map(spelled)
 
 
 def canonical_name(col: Column | str) -> Column:

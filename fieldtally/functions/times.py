@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 VISIT_TIME_FORMAT = "M/d/yyyy H:mm"
 
 # The same form as a regular expression, for text that must be validated.
-_VISIT_TIME_PARTS = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+_VISIT_TIME_PARTS = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 
 
 def _c(col):

@@ -72,6 +72,8 @@ def _start(df: DataFrame, out_dir: str, mode: str, handler, trigger: dict | None
         # their metadata keeps the optimizer from undoing that.
         batch = batch.select(*[F.col(c).alias(c, metadata={"batch": batch_id}) for c in batch.columns]).persist()
         try:
+            # A handler skips what it wrote before a stop; the state must still advance.
+            batch.count()
             handler(batch, batch_id)
         finally:
             batch.unpersist()
@@ -85,6 +87,12 @@ def _start(df: DataFrame, out_dir: str, mode: str, handler, trigger: dict | None
     return writer.start()
 
 
+def run_to_end(df: DataFrame, out_dir: str, mode: str, handler, trigger: dict | None = None) -> None:
+    """Hand every micro-batch of ``df`` to ``handler`` (batch, batch id) until
+    the trigger ends, with the checkpoint in ``out_dir``."""
+    _run(_start(df, out_dir, mode, handler, trigger))
+
+
 def _run(query) -> None:
     query.awaitTermination()
     error = query.exception()
@@ -134,8 +142,10 @@ def _latest_entry(rows: DataFrame) -> DataFrame:
 
 
 def _maybe_compact(spark: SparkSession, root: str, schema: T.StructType, batch_id: int, merge) -> None:
-    if (batch_id + 1) % COMPACT_EVERY == 0:
-        compact_batches(spark, root, schema, batch_id, merge)
+    """Compact the batches before this one.  This one keeps its own number: if
+    it runs again after a stop, it must still tell its rows from earlier ones."""
+    if batch_id and batch_id % COMPACT_EVERY == 0:
+        compact_batches(spark, root, schema, batch_id - 1, merge)
 
 
 def current_entries(spark: SparkSession, out_dir: str) -> DataFrame:

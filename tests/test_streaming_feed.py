@@ -95,3 +95,24 @@ def test_compacted_logs_give_the_same_result(spark, tmp_path, monkeypatch, job,
     logs = {fd.feed_late_uploads: "late", fd.stream_rep_daily_value: "changes", fd.stream_rep_value_totals: "entries"}
     assert os.path.isdir(os.path.join(out, logs.get(job, "updates"), "_base"))
     assert_same_rows(got, duckdb_result(base, sql))
+
+
+@pytest.mark.parametrize("job,sql", [JOBS[2], JOBS[3], JOBS[4], JOBS[5]], ids=["rep", "sku", "top", "daily"])
+def test_stop_between_compaction_and_publishing(spark, tmp_path, monkeypatch, job, sql):
+    """The batch that compacts the logs stops before its totals are out."""
+    monkeypatch.setattr(fd, "COMPACT_EVERY", 2)
+    base, source, out = data_dir("sf0.01"), str(tmp_path / "feed"), str(tmp_path / "out")
+    _split_feed(base, source, 6)
+    sums, calls = fd._signed_sums, []
+
+    def stop_once(*args):
+        calls.append(1)
+        if len(calls) == 5:
+            raise RuntimeError("stopped after compaction")
+        return sums(*args)
+
+    monkeypatch.setattr(fd, "_signed_sums", stop_once)
+    with pytest.raises(Exception, match="stopped after"):
+        job(fd.read_feed_stream(spark, source, max_files_per_trigger=1), out)
+    assert os.path.isdir(os.path.join(out, "entries", "_base"))
+    assert_same_rows(job(fd.read_feed_stream(spark, source, max_files_per_trigger=1), out), duckdb_result(base, sql))
