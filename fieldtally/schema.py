@@ -50,3 +50,15 @@ EXPORT_LINE_SCHEMA = T.StructType(
         T.StructField("line", T.StringType()),
     ]
 )
+
+VISIT_SCHEMA = T.StructType(
+    [
+        T.StructField("VISIT_ID", T.LongType()),
+        T.StructField("SALES_REP_ID", T.DoubleType()),
+        T.StructField("CUSTOMER_ID", T.LongType()),
+        T.StructField("UNIT_SOLD", T.DoubleType()),
+        T.StructField("TOTAL_VALUE_SOLD", T.DoubleType()),
+        T.StructField("CHECKIN_TIME", T.StringType()),
+        T.StructField("CHECKOUT_TIME", T.StringType()),
+    ]
+)

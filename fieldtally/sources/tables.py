@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.schema import ENTRY_COLUMNS, ENTRY_SCHEMA, EXPORT_LINE_SCHEMA, FEED_SCHEMA
+from fieldtally.schema import ENTRY_COLUMNS, ENTRY_SCHEMA, EXPORT_LINE_SCHEMA, FEED_SCHEMA, VISIT_SCHEMA
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -36,6 +36,11 @@ def load_export_lines(spark: SparkSession, base_dir: str, name: str = "entry_exp
     return _typed(spark.read.parquet(table_path(base_dir, name)), EXPORT_LINE_SCHEMA)
 
 
+def load_visits(spark: SparkSession, base_dir: str, name: str = "visit_archive") -> DataFrame:
+    """The long visit history: one row per customer visit."""
+    return _typed(spark.read.parquet(table_path(base_dir, name)), VISIT_SCHEMA)
+
+
 def read_entries_csv(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
     """Read entries from CSV files with a header row.
 

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["field_entries", "entry_feed", "entry_export_lines"]
+TABLES = ["field_entries", "entry_feed", "entry_export_lines", "visit_archive"]
 
 
 def duckdb_result(base_dir: str, sql: str) -> pd.DataFrame:
