@@ -3,8 +3,8 @@ with their manifest, and one spreadsheet workbook per top rep.
 
 Each job reads the entry table once: the columns the reports need are
 selected and persisted, every report is computed from that copy, and it is
-released at the end.  Output folders must not exist yet; each run writes a
-new set of outputs and never removes earlier ones.
+released at the end.  The leaderboards replace those of an earlier run; the
+per-rep outputs need a new folder each.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from fieldtally.functions import report_name
 from fieldtally.plans import leaderboards as lb
 from fieldtally.plans import rep_reports as rr
 from fieldtally.schema import ENTRY_COLUMNS
-from fieldtally.session import run_folder, ship_package
-from fieldtally.sinks.csv_report import CSV_OPTIONS, as_csv_text, write_report_csv
+from fieldtally.session import job_folder, run_folder, ship_package
+from fieldtally.sinks.csv_report import CSV_OPTIONS, as_csv_text, publish_csv, write_report_csv
 from fieldtally.sinks.workbook import MAX_SHEET_ROWS, workbook_bytes, write_bytes
 from fieldtally.sources import load_entries
 
@@ -44,7 +44,8 @@ def _read_once(entries: DataFrame) -> DataFrame:
 
 
 def leaderboard_export(entries: DataFrame, out_dir: str, k: int = 10) -> DataFrame:
-    """Write the nine leaderboards as CSV folders under ``out_dir``.
+    """Write the nine leaderboards as CSV reports under ``out_dir``, in place of
+    those of an earlier run.
 
     Returns one row per output: its name and the data rows written.
     """
@@ -54,7 +55,7 @@ def leaderboard_export(entries: DataFrame, out_dir: str, k: int = 10) -> DataFra
     def write_one(name, report):
         result = report(shared, k).cache()
         try:
-            write_report_csv(result, f"{out_dir.rstrip('/')}/{name}")
+            publish_csv(result, f"{out_dir.rstrip('/')}/{name}", write_report_csv)
             return name, result.count()
         finally:
             result.unpersist()
@@ -243,7 +244,7 @@ def rep_workbook_export(entries: DataFrame, out_dir: str, k: int = 3) -> DataFra
 
 
 def leaderboard_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return leaderboard_export(load_entries(spark, base_dir), run_folder(spark, "leaderboards"))
+    return leaderboard_export(load_entries(spark, base_dir), job_folder(spark, "leaderboards"))
 
 
 def rep_report_export_job(spark: SparkSession, base_dir: str) -> DataFrame:

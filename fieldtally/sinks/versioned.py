@@ -39,13 +39,18 @@ def _commits(spark: SparkSession, table_dir: str) -> list[tuple[str, str]]:
     return out
 
 
-def write_new_version(df: DataFrame, table_dir: str, version: str) -> str:
-    """Write ``df`` as version ``version`` (a new folder) and make it current."""
+def _write_parquet(df: DataFrame, path: str) -> None:
+    df.write.mode("errorifexists").parquet(path)
+
+
+def write_new_version(df: DataFrame, table_dir: str, version: str, write=_write_parquet) -> str:
+    """Write ``df`` as version ``version`` (a new folder) and make it current.
+    ``write(df, path)`` writes the files, Parquet by default."""
     spark = df.sparkSession
     table_dir = table_dir.rstrip("/")
     token = uuid.uuid4().hex
     path = f"{table_dir}/v={version}~{token}"
-    df.write.mode("errorifexists").parquet(path)
+    write(df, path)
     jvm, fs, marker = _fs(spark, f"{table_dir}/_commits/{time.time_ns():020d}-{version}~{token}")
     fs.create(marker, False).close()
     return path
@@ -69,8 +74,13 @@ def read_version(spark: SparkSession, table_dir: str, version: str) -> DataFrame
     return spark.read.parquet(folders[-1])
 
 
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
+def current_path(spark: SparkSession, table_dir: str) -> str:
+    """The folder of the current version."""
     commits = _commits(spark, table_dir)
     if not commits:
         raise FileNotFoundError(f"no committed version under {table_dir}")
-    return spark.read.parquet(commits[-1][1])
+    return commits[-1][1]
+
+
+def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.parquet(current_path(spark, table_dir))

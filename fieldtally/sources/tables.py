@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.schema import ENTRY_COLUMNS, ENTRY_SCHEMA, EXPORT_LINE_SCHEMA, FEED_SCHEMA, VISIT_SCHEMA
+from fieldtally.schema import ENTRY_SCHEMA, EXPORT_LINE_SCHEMA, FEED_SCHEMA, VISIT_SCHEMA
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -39,25 +39,3 @@ def load_export_lines(spark: SparkSession, base_dir: str, name: str = "entry_exp
 def load_visits(spark: SparkSession, base_dir: str, name: str = "visit_archive") -> DataFrame:
     """The long visit history: one row per customer visit."""
     return _typed(spark.read.parquet(table_path(base_dir, name)), VISIT_SCHEMA)
-
-
-def read_entries_csv(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
-    """Read entries from CSV files with a header row.
-
-    Columns bind by header name, whatever their order.  Files that are read
-    together must have the same header: a file with another one, a missing
-    path or a malformed line stops the read.
-    """
-    reader = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
-    if infer_schema:
-        df = reader.option("inferSchema", True).csv(path)
-        return df.select(*ENTRY_COLUMNS)
-    df = reader.option("inferSchema", False).csv(path)
-    return _typed(df.select(*ENTRY_COLUMNS), ENTRY_SCHEMA)

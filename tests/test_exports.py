@@ -2,6 +2,7 @@
 
 import csv
 import glob
+import io
 import os
 import xml.etree.ElementTree as ET
 import zipfile
@@ -9,6 +10,8 @@ import zipfile
 from fieldtally.plans import exports
 from fieldtally.plans import rep_reports as rr
 from fieldtally.sinks.csv_report import plain_decimal
+from fieldtally.sinks.versioned import current_path
+from fieldtally.sinks.workbook import workbook_bytes
 from fieldtally.sources import load_entries
 from tests.conftest import data_dir
 
@@ -27,10 +30,11 @@ def _read_csv_folder(path):
 def test_leaderboard_export_writes_nine_ordered_files(spark, tmp_path):
     entries = load_entries(spark, data_dir("sf0.01"))
     out = str(tmp_path / "boards")
+    exports.leaderboard_export(entries.limit(0), out)
     manifest = {r.report: r.rows for r in exports.leaderboard_export(entries, out).collect()}
     assert list(manifest) == [name for name, _ in exports.LEADERBOARD_OUTPUTS]
     for name, report in exports.LEADERBOARD_OUTPUTS:
-        rows = _read_csv_folder(os.path.join(out, name))
+        rows = _read_csv_folder(current_path(spark, os.path.join(out, name)))
         expected = report(entries, 10)
         assert rows[0] == expected.columns
         assert len(rows) - 1 == manifest[name] == expected.count()
@@ -119,3 +123,11 @@ def test_rep_without_rows_gets_header_only_sheets(spark, tmp_path):
         folder = tmp_path / "reps" / table / f"report={manifest[2].report}"
         lines = [line for part in folder.glob("*.csv") for line in part.read_text().splitlines()]
         assert len(lines) == 1 and lines[0].count(",") > 3
+
+
+def test_workbooks_hold_names_with_control_characters():
+    """A made-up name with characters that XML forbids."""
+    data = workbook_bytes([("Sheet", ["name"], [("a\x00b\x1f\tc\ufffe & d",)])])
+    with zipfile.ZipFile(io.BytesIO(data)) as book:
+        sheet = ET.fromstring(book.read("xl/worksheets/sheet1.xml"))
+    assert [t.text for t in sheet.iterfind(".//m:t", NS)] == ["name", "ab\tc & d"]

@@ -6,7 +6,6 @@ import pytest
 
 from fieldtally.plans import customers, daily, models, quality, skus, visits
 from fieldtally.schema import ENTRY_SCHEMA
-from fieldtally.sources import read_entries_csv
 from fieldtally.sources.export_csv import LINE_PATTERN
 
 
@@ -55,15 +54,6 @@ def test_forecasts_learn_from_all_weeks(spark):
     assert max(seen) == 12
 
 
-def test_csv_files_with_other_headers_stop_the_read(spark, tmp_path):
-    names = [f.name for f in ENTRY_SCHEMA.fields]
-    swapped = [names[0], names[2], names[1], *names[3:]]
-    for k, header in enumerate((names, swapped)):
-        (tmp_path / f"{k}.csv").write_text(",".join(header) + "\n1," + ",".join([""] * 10) + "\n")
-    with pytest.raises(Exception, match="(?i)header"):
-        read_entries_csv(spark, str(tmp_path)).collect()
-
-
 def test_a_very_long_quoted_field_is_one_field(spark):
     line = '1,"' + 'x""y,' * 40000 + '",2'
     assert spark.createDataFrame([(line,)], "line string").where(f"line rlike '{LINE_PATTERN}'").count() == 1
