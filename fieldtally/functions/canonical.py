@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def clean_text(name: str | None) -> str | None:
+    """NFC form, white space trimmed and inner runs made one blank."""
+    return None if name is None else " ".join(unicodedata.normalize("NFC", name).split())
+
+
 def canonical_text(name: str | None) -> str | None:
-    """NFC form, white space trimmed and inner runs collapsed, upper case."""
-    if name is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", name).split()).upper()
+    """``clean_text`` in upper case."""
+    return None if name is None else clean_text(name).upper()
 
 
 @F.pandas_udf(T.StringType())
@@ -28,8 +31,13 @@ def _canonical_udf(names: pd.Series) -> pd.Series:
     return names.map(spelled)
 
 
-def canonical_name(col: Column | str) -> Column:
-    """Canonical form of a name column (see ``canonical_text``)."""
+@F.pandas_udf(T.StringType())
+def _clean_udf(names: pd.Series) -> pd.Series:
+    spelled = {name: clean_text(name) or None for name in names.unique()}
+    return names.map(spelled)
+
+
+def _on_workers(udf, col: Column | str) -> Column:
     from pyspark.sql import SparkSession
 
     from fieldtally.session import ship_package
@@ -37,4 +45,14 @@ def canonical_name(col: Column | str) -> Column:
     active = SparkSession.getActiveSession()
     if active is not None:
         ship_package(active)
-    return _canonical_udf(F.col(col) if isinstance(col, str) else col)
+    return udf(F.col(col) if isinstance(col, str) else col)
+
+
+def canonical_name(col: Column | str) -> Column:
+    """Canonical form of a name column (see ``canonical_text``)."""
+    return _on_workers(_canonical_udf, col)
+
+
+def clean_name(col: Column | str) -> Column:
+    """Cleaned text of a column (see ``clean_text``); NULL if nothing is left."""
+    return _on_workers(_clean_udf, col)
