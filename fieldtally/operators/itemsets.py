@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldtally.session import release_with
+
 
 def _extend(combos: Column, items: Column) -> Column:
     """All (k+1)-subsets that extend each sorted k-subset with a larger item."""
@@ -68,4 +70,4 @@ def frequent_itemsets(baskets: DataFrame, basket_col: str, min_support: float, m
     out = frequent_levels[0]
     for level in frequent_levels[1:]:
         out = out.unionByName(level)
-    return out.select("items", F.col("size").cast("int"), "visits", "support")
+    return release_with(out.select("items", F.col("size").cast("int"), "visits", "support"), *frequent_levels)

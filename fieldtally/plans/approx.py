@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions import with_visit_times
+from fieldtally.session import release_with
 from fieldtally.sources import load_entries
 
 SKETCH_LG_ENTRIES = 14
@@ -52,9 +53,8 @@ def approx_sku_heavy_hitters(entries: DataFrame, threshold: float = 0.01) -> Dat
     named = entries.where(F.col("SKU_NAME").isNotNull())
     counts = named.groupBy("SKU_NAME").agg(F.count(F.lit(1)).alias("c")).cache()
     n = counts.agg(F.sum("c")).first()[0] or 0
-    return counts.where(F.col("c") >= F.lit(threshold * n)).select(
-        "SKU_NAME", F.col("c").cast("double").alias("entries_estimate")
-    )
+    frequent = counts.where(F.col("c") >= F.lit(threshold * n))
+    return release_with(frequent.select("SKU_NAME", F.col("c").cast("double").alias("entries_estimate")), counts)
 
 
 def approx_daily_value_quantiles(entries: DataFrame, accuracy: int = 10000) -> DataFrame:

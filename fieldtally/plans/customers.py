@@ -19,6 +19,7 @@ from fieldtally.operators.components import bipartite_components
 from fieldtally.operators.pairs import pairs_within_groups
 from fieldtally.operators.prefix import number_by_ranges, prefix_over_order
 from fieldtally.operators.visits import reconstruct_visits
+from fieldtally.session import release_with
 from fieldtally.sources import load_entries
 
 CID, RID = "CUSTOMER_ID", "SALES_REP_ID"
@@ -76,6 +77,7 @@ def customer_rfm(entries: DataFrame) -> DataFrame:
     ).cache()
     n = per_customer.count()
     if n == 0:
+        per_customer.unpersist()
         return per_customer.select(
             CID, "last_visit", "recency_days", "frequency", "monetary",
             *[F.lit(None).cast("int").alias(c) for c in ("r_score", "f_score", "m_score")]
@@ -83,9 +85,8 @@ def customer_rfm(entries: DataFrame) -> DataFrame:
     scored = _quintile(per_customer, "recency_days", True, "r_score", n)
     scored = _quintile(scored, "frequency", False, "f_score", n)
     scored = _quintile(scored, "monetary", False, "m_score", n)
-    return scored.select(
-        CID, "last_visit", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score"
-    )
+    scored = scored.select(CID, "last_visit", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
+    return release_with(scored, per_customer)
 
 
 def customer_first_last_visit(entries: DataFrame) -> DataFrame:
@@ -196,7 +197,7 @@ def shared_customers_between_reps(entries: DataFrame, m: int = 2) -> DataFrame:
     )
     a = counts.select(F.col(RID).alias("rep_a"), F.col("n").alias("customers_a"))
     b = counts.select(F.col(RID).alias("rep_b"), F.col("n").alias("customers_b"))
-    return (
+    overlap = (
         shared.join(a, "rep_a")
         .join(b, "rep_b")
         .select(
@@ -208,6 +209,7 @@ def shared_customers_between_reps(entries: DataFrame, m: int = 2) -> DataFrame:
             (F.col("shared") / (F.col("customers_a") + F.col("customers_b") - F.col("shared"))).alias("jaccard"),
         )
     )
+    return release_with(overlap, served)
 
 
 def customer_territory_components(entries: DataFrame, min_visits: int = 3, hub_reps: int = 50) -> DataFrame:

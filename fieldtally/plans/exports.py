@@ -20,7 +20,7 @@ from fieldtally.functions import report_name
 from fieldtally.plans import leaderboards as lb
 from fieldtally.plans import rep_reports as rr
 from fieldtally.schema import ENTRY_COLUMNS
-from fieldtally.session import job_folder, run_folder, ship_package
+from fieldtally.session import job_folder, release_with, run_folder, ship_package
 from fieldtally.sinks.csv_report import CSV_OPTIONS, as_csv_text, publish_csv, write_report_csv
 from fieldtally.sinks.workbook import MAX_SHEET_ROWS, workbook_bytes, write_bytes
 from fieldtally.sources import load_entries
@@ -123,9 +123,10 @@ def rep_report_export(entries: DataFrame, out_dir: str, k: int = 3, fmt: str = "
                 if not rows:
                     folder = f"{base}/{name}/report={_partition_text(rep.report)}"
                     write_one(folder, df.drop("report").limit(0), [])
+        ranking.unpersist()
     finally:
         shared.unpersist()
-    return manifest
+    return release_with(manifest.select("*"), manifest)
 
 
 def _partition_text(value: str) -> str:
@@ -238,9 +239,11 @@ def rep_workbook_export(entries: DataFrame, out_dir: str, k: int = 3) -> DataFra
             .cache()
         )
         result.count()
+        for table in (tx, summary, ranking):
+            table.unpersist()
     finally:
         shared.unpersist()
-    return result
+    return release_with(result.select("*"), result)
 
 
 def leaderboard_export_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fieldtally.functions import with_visit_times
 from fieldtally.operators.topk import top_n_per_group
 from fieldtally.operators.visits import reconstruct_visits
+from fieldtally.session import release_with
 from fieldtally.sources import load_entries
 
 RID, CID = "SALES_REP_ID", "CUSTOMER_ID"
@@ -100,9 +101,10 @@ def visit_conversion_model(entries: DataFrame, recent_days: int = 14, prior_weig
     )
     model = pipeline.fit(prepared.where(F.col("checkin_date") < cutoff))
     scored = model.transform(prepared.where(F.col("checkin_date") >= cutoff))
-    return scored.select(
+    chances = scored.select(
         RID, CID, "checkin_ts", "checkout_ts", vector_to_array("probability")[1].alias("probability")
     )
+    return release_with(chances, feats)
 
 
 # --- forecasts -------------------------------------------------------------------

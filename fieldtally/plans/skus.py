@@ -12,6 +12,7 @@ from fieldtally.operators.prefix import prefix_over_order
 from fieldtally.operators.topk import top_k
 from fieldtally.operators.visits import VISIT_KEY
 from fieldtally.functions import with_visit_times
+from fieldtally.session import release_with
 from fieldtally.sources import load_entries
 
 SKU = "SKU_NAME"
@@ -181,16 +182,15 @@ def sku_pair_counts(entries: DataFrame) -> DataFrame:
     )
     a = singles.select(F.col(SKU).alias("sku_a"), F.col("visits").alias("visits_a"))
     b = singles.select(F.col(SKU).alias("sku_b"), F.col("visits").alias("visits_b"))
-    return pairs.join(a, "sku_a").join(b, "sku_b").select(
-        "sku_a", "sku_b", "visits_together", "visits_a", "visits_b"
-    )
+    together = pairs.join(a, "sku_a").join(b, "sku_b")
+    return release_with(together.select("sku_a", "sku_b", "visits_together", "visits_a", "visits_b"), baskets)
 
 
 def frequent_sku_sets(entries: DataFrame, min_support: float = 0.001, max_size: int = 3) -> DataFrame:
     """Sets of 1..max_size SKUs bought together in at least ``min_support`` of
     the buying visits."""
     baskets = visit_baskets(entries).select("basket").cache()
-    return frequent_itemsets(baskets, "basket", min_support, max_size)
+    return release_with(frequent_itemsets(baskets, "basket", min_support, max_size), baskets)
 
 
 def sku_association_rules(
@@ -199,7 +199,7 @@ def sku_association_rules(
     """Rules X -> y from frequent SKU sets, with support, confidence and lift."""
     baskets = visit_baskets(entries).select("basket").cache()
     n = baskets.count()
-    sets = frequent_itemsets(baskets, "basket", min_support, max_size).cache()
+    sets = frequent_itemsets(baskets, "basket", min_support, max_size)
     rules = sets.where(F.col("size") >= 2).select(
         "items", F.col("visits").alias("s_visits"), F.explode("items").alias("consequent")
     )
@@ -209,7 +209,7 @@ def sku_association_rules(
         F.col("items")[0].alias("consequent"), F.col("visits").alias("y_visits")
     )
     confidence = F.col("s_visits") / F.col("x_visits")
-    return (
+    found = (
         rules.join(lhs, "antecedent")
         .join(rhs, "consequent")
         .select(
@@ -221,6 +221,7 @@ def sku_association_rules(
         )
         .where(F.col("confidence") >= min_confidence)
     )
+    return release_with(found, sets, baskets)
 
 
 def sku_price_by_rep(entries: DataFrame) -> DataFrame:

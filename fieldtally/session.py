@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import weakref
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "fieldtally") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "fieldtally", memory: str = "8g"
+) -> SparkSession:
     """A local session with settings that suit these reports.
 
     On a cluster, build the session with the cluster's own settings instead;
@@ -19,6 +22,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "field
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", memory)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -59,6 +63,19 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{job_folder(spark, job)}/{uuid.uuid4().hex}"
 
 
+def release_with(result: DataFrame, *used: DataFrame) -> DataFrame:
+    """Release cached tables as soon as ``result``, which reads them, is no
+    longer in use.  ``used`` may also name results that hold such tables."""
+    for table in used:
+        weakref.finalize(result, _release, table).atexit = False
+    return result
+
+
+def _release(table: DataFrame) -> None:
+    if table.sparkSession.sparkContext._jsc is not None:  # the session may have ended before
+        table.unpersist()
+
+
 _SHIPPED: set[str] = set()
 
 
