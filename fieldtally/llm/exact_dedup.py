@@ -3,8 +3,9 @@
 Every partition sorts the 48-bit hashes of its texts and sends each owner the
 ones in its range, as Golomb-Rice coded gaps of about four bytes.  The owner
 answers with one bit per hash: seen elsewhere or not.  Only texts with such a
-hash, or with one that repeats inside the partition, are suspects; they are
-grouped by their full normalised text, so a shared hash alone joins nothing.
+hash, or with one that repeats inside the partition, are suspects; they alone
+are shuffled, and grouped by their full normalised text, so a shared hash joins
+nothing.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.llm.exchange import golomb_decode, golomb_encode
+from fieldtally.llm.marks import mark_table, marks_of
 from fieldtally.session import ship_package
 
 HASH_BITS = 48
@@ -64,6 +67,15 @@ def _suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(chosen)], names=["hash"])
 
 
+def _marked(table: np.ndarray):
+    """Whether a hash may be a suspect's (see ``marks``)."""
+
+    def marked(hashes: pd.Series) -> pd.Series:
+        return pd.Series(marks_of(table, hashes.to_numpy().astype(np.uint64) << np.uint64(64 - HASH_BITS)) > 0)
+
+    return F.pandas_udf(marked, "boolean")
+
+
 def exact_duplicates(documents: DataFrame) -> DataFrame:
     """Rows (doc_id, keep_id, group_size, kept, text_sha256), one per input row.
 
@@ -89,9 +101,10 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
         _answer, "sender long, owner int, elsewhere binary"
     )
     suspects = sent.join(answers, ["sender", "owner"]).select("code", "repeated", "elsewhere")
-    suspects = suspects.mapInArrow(_suspects, "hash long").distinct().withColumn("suspect", F.lit(True))
-    checked = docs.join(suspects, "hash", "left").withColumn("sha", F.sha2("text", 256))
-    alone = checked.where("suspect is null").select(
+    suspects = suspects.mapInArrow(_suspects, "hash long").distinct()
+    table = mark_table(suspects.select(F.shiftleft("hash", 64 - HASH_BITS).alias("key"), F.lit(1).alias("marks")))
+    checked = docs.withColumn("suspect", _marked(table)("hash")).withColumn("sha", F.sha2("text", 256))
+    alone = checked.where("not suspect").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "sha"
     )
     equal = checked.where("suspect").select("doc_id", "text", "sha")
@@ -99,6 +112,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     grouped = equal.join(groups, "text").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "sha"
     )
+    sent.unpersist()
     return alone.unionAll(grouped).withColumnRenamed("sha", "text_sha256")
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.llm.exchange import MESSAGE, expand, golomb_decode, golomb_encode, messages, pack, squeeze
 from fieldtally.llm.words import blocks, mix, words_of
-from fieldtally.session import ship_package
+from fieldtally.session import release_with, ship_package
 
 #: Bytes of text in one block.
 BLOCK_BYTES = 4 << 20
@@ -233,9 +233,10 @@ def katz_scores(documents: DataFrame, held_out) -> DataFrame:
     scores = applied.where("kind = 'scored'").unionAll(weights).groupBy("block").applyInArrow(
         _finish, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
-    return scores.select(
+    scores = scores.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+    return release_with(scores, sent, merged, applied)
 
 
 def katz_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:

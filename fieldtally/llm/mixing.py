@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldtally.session import release_with
+
 #: Bits of the document's place that each round of histograms resolves.
 ROUNDS = (12, 24, 24)
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -73,7 +75,7 @@ def _limits(sized: DataFrame, weights: Sequence[float], share: float, most: floa
     cuts = sources.select(
         "source", F.lit(0).cast("long").alias("bucket"), (F.col("target") - F.col("whole") * F.col("source_size")).alias("left")
     )
-    bits = sum(ROUNDS)
+    bits, cached = sum(ROUNDS), [sources]
     inside = sized.select("source", "size", "place", F.lit(0).cast("long").alias("bucket"))
     for step in ROUNDS:
         bits -= step
@@ -83,19 +85,22 @@ def _limits(sized: DataFrame, weights: Sequence[float], share: float, most: floa
         crossing = sums.withColumn("upto", upto).where(F.col("upto") > F.col("left"))
         first = F.min_by(F.struct("bucket", (F.col("left") - F.col("upto") + F.col("words")).alias("left"), "words"), "bucket")
         cuts = crossing.groupBy("source").agg(first.alias("cut")).select("source", "cut.*").persist()
+        cached.append(cuts)
         inside = inside.select("source", "size", "place", "bucket")
     last = cuts.select(
         F.col("source").alias("cut_source"),
         (F.col("bucket") + (F.col("left") * 2 >= F.col("words")).cast("long")).alias("threshold"),
     )
-    return sources.join(last, F.col("source").eqNullSafe(F.col("cut_source")), "left").select(
+    limits = sources.join(last, F.col("source").eqNullSafe(F.col("cut_source")), "left").select(
         F.col("source").alias("of_source"), "source_size", "target", "whole", "threshold"
     )
+    return release_with(limits, *cached)
 
 
 def _copies() -> Column:
-    below = F.coalesce(F.col("place") < F.col("threshold"), F.col("target") > F.col("whole") * F.col("source_size"))
-    return (F.col("whole") + below.cast("long")).cast("int")
+    more = F.col("target") > F.col("whole") * F.col("source_size")
+    below = F.coalesce(F.col("place") < F.col("threshold"), F.lit(True))
+    return (F.col("whole") + (more & below).cast("long")).cast("int")
 
 
 def mix_sources(
@@ -112,11 +117,12 @@ def mix_sources(
     """
     sized = _sized(documents, seed).persist()
     limits = _limits(sized, weights, share, most)
-    return (
+    mixed = (
         sized.join(limits, F.col("source").eqNullSafe(F.col("of_source")))
         .withColumn("copies", _copies())
         .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
     )
+    return release_with(mixed, sized, limits)
 
 
 def take_mix(
@@ -124,11 +130,13 @@ def take_mix(
 ) -> DataFrame:
     """The documents that ``mix_sources`` takes, with all their columns; one
     that is taken twice is there twice."""
-    limits = _limits(_sized(documents, seed).persist(), weights, share, most)
+    sized = _sized(documents, seed).persist()
+    limits = _limits(sized, weights, share, most)
     row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")
     staged = documents.select(row, _place(seed).alias("place"), F.col("source").cast("string").alias("source"))
     joined = staged.join(limits, F.col("source").eqNullSafe(F.col("of_source")))
-    return joined.select("row", F.explode(F.array_repeat(F.lit(0), _copies()))).select("row.*")
+    taken = joined.select("row", F.explode(F.array_repeat(F.lit(0), _copies()))).select("row.*")
+    return release_with(taken, sized, limits)
 
 
 def _same_bucket(rows: DataFrame, cuts: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.llm.words import blocks, mix, runs_of, whole_runs, words_of
 from fieldtally.operators.components import component_labels
-from fieldtally.session import ship_package
+from fieldtally.session import release_with, ship_package
 
 SHINGLE_WORDS = 5
 SMALL_HASHES = 10
@@ -177,12 +177,13 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
         *same, F.coalesce("component_id", "first_id").alias("component_id")
     )
     component = F.coalesce("component_id", "doc_id")
-    return sketches.select("doc_id", *same).join(reached, same, "left").select(
+    found = sketches.select("doc_id", *same).join(reached, same, "left").select(
         "doc_id",
         "n_shingles",
         F.when(F.col("doc_id").isNull(), F.lit(None)).otherwise(component).cast("long").alias("component_id"),
         (F.col("doc_id").isNull() | (F.col("doc_id") == component)).alias("kept"),
     )
+    return release_with(found, sketches, members)
 
 
 def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:

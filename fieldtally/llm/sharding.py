@@ -17,21 +17,23 @@ from fieldtally.operators.prefix import prefix_over_order
 ROW_BYTES = 16
 
 
-def balanced_shards(documents: DataFrame, shards: int = 40) -> DataFrame:
+def balanced_shards(documents: DataFrame, shards: int = 40, with_rows: bool = False) -> DataFrame:
     """Rows (doc_id, size, text_crc32, law, shard, slot, grown_shard), one per
     input row.
 
     ``size`` is the text's UTF-8 bytes plus 16 (a null text has none), ``slot``
     the document's place in its shard from 0.  The law is always ``bytes``, so
     ``grown_shard`` is null.  Rows without doc_id come last; rows that repeat
-    a doc_id are ordered by size and checksum and all placed.
+    a doc_id are ordered by size and checksum and all placed.  ``with_rows``
+    adds the whole row of the input as the struct ``document``.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     sized = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         (F.octet_length(text) + F.lit(ROW_BYTES)).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-    ).persist()
+        *([F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")] if with_rows else []),
+    )
     total = sized.agg(F.sum("size").alias("total")).first()["total"] or 1
     placed = prefix_over_order(
         sized,
@@ -51,6 +53,7 @@ def balanced_shards(documents: DataFrame, shards: int = 40) -> DataFrame:
         "shard",
         (F.col("position") - F.col("begin")).cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
+        *(["document"] if with_rows else []),
     )
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.llm.exchange import MESSAGE, golomb_decode, golomb_encode, messages, pack
 from fieldtally.llm.words import Words, blocks, mix, runs_of, whole_runs, words_of
-from fieldtally.session import ship_package
+from fieldtally.session import release_with, ship_package
 
 #: Words of a passage that counts as repeated.
 WINDOW = 20
@@ -164,11 +164,13 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     ordered = docs.repartitionByRange(tables, "doc_id").sortWithinPartitions("doc_id", "text")
     sent = ordered.mapInArrow(_send(large, tables), MESSAGE).persist()
     answers = sent.where("kind = 'path'").groupBy("part").applyInArrow(_repeats, MESSAGE)
-    return answers.unionAll(sent.where("kind = 'text'")).groupBy("block").applyInArrow(
+    kept = answers.unionAll(sent.where("kind = 'text'")).groupBy("block").applyInArrow(
         _remove(large, tables), "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
     )
+    return release_with(kept, sent)
 
 
 def without_repeats_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Remove repeated passages of 20 words from ``documents``."""
-    return without_repeats(spark.read.parquet(f"{base_dir}/documents.parquet")).drop("kept_text")
+    kept = without_repeats(spark.read.parquet(f"{base_dir}/documents.parquet"))
+    return release_with(kept.drop("kept_text"), kept)

@@ -1,6 +1,7 @@
 """Source mixing: targets against repeated resharing, words near each target."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldtally.llm.mixing import mix_sources, take_mix
 
@@ -64,3 +65,11 @@ def test_taken_documents_keep_their_columns(documents):
     assert taken.columns == docs.columns
     rows = [r.doc_id for r in taken.collect()]
     assert {i: rows.count(i) for i in expected} == expected
+
+
+def test_documents_without_words_are_taken_as_often_as_others(documents):
+    """One source at its cap of twice its size, half of whose texts are empty."""
+    rows = [(i, "a b c" if i % 2 else " ") for i in range(60)]
+    docs = documents(rows).withColumn("source", F.when(F.col("doc_id") < 20, "small").otherwise("other"))
+    copies = {r.copies for r in mix_sources(docs, weights=(1, 9), share=1.5).where("source_size = 30").collect()}
+    assert copies == {2}
