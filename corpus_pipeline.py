@@ -15,15 +15,17 @@ from fieldtally.llm.mixing import take_mix
 from fieldtally.llm.near_dedup import near_duplicates
 from fieldtally.llm.sharding import balanced_shards
 from fieldtally.llm.toxicity import toxicity
-from fieldtally.session import run_folder
+from fieldtally.session import release_with, run_folder
 
 #: Score from which a document counts as toxic.
 TOXIC_SCORE = 0.3
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose doc_id isn't rejected; ones without doc_id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents whose doc_id isn't rejected; ones without doc_id stay.  Of rows
+    that share a doc_id, all go if one is rejected."""
+    left = docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select([f"`{c}`" for c in docs.columns])
+    return release_with(left, rejected)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +36,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each near-duplicate group."""
-    return _without(docs, near_duplicates(docs, percent=80).where("not kept"))
+    found = near_duplicates(docs, percent=80)
+    return _without(docs, release_with(found.where("not kept"), found))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +52,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The shard and slot of every document."""
-    return balanced_shards(docs)
+    """Every document, as the struct ``document``, with its shard and its slot
+    there, which also tell copies apart."""
+    return balanced_shards(docs, with_rows=True)
 
 
 STAGES = [
