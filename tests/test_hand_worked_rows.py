@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldtally.plans import customers, daily, models, quality, skus, visits
 from fieldtally.schema import ENTRY_SCHEMA
@@ -56,7 +57,7 @@ def test_forecasts_learn_from_all_weeks(spark):
 
 def test_a_very_long_quoted_field_is_one_field(spark):
     line = '1,"' + 'x""y,' * 40000 + '",2'
-    assert spark.createDataFrame([(line,)], "line string").where(f"line rlike '{LINE_PATTERN}'").count() == 1
+    assert spark.createDataFrame([(line,)], "line string").where(F.col("line").rlike(LINE_PATTERN)).count() == 1
 
 
 @pytest.mark.parametrize("n", [1, 2, 4, 23])
