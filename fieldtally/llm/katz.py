@@ -1,19 +1,23 @@
 """Katz backoff language model over all documents, counted and applied in place.
 
-A word's probability after another is its Good-Turing discounted count; what
-the discounts free goes to words not seen there, in proportion to their own
-discounted counts, so that every context adds up to exactly 1.
+A word's probability after the two before it is its Good-Turing discounted
+count there; what the discounts free goes to words not seen there, in
+proportion to their probability after one word, which is found in the same way
+from single words.  So every context adds up to exactly 1.
 
 Counts are tables split by the n-gram's hash.  Documents stay in blocks: a
 block sends each table its distinct n-grams as Golomb-coded hashes with the
 counts from its training documents, and gets the total counts back in the same
 order.  So the exchange moves about five bytes per distinct n-gram of a block
-instead of a row per token, and no count table has to fit into one task.
+instead of a row per token, and no count table has to fit into one task.  Only
+contexts that occur in held-out texts need a backoff weight, since a text that
+was learned from has no unseen n-grams.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,37 +30,68 @@ from fieldtally.llm.exchange import MESSAGE, expand, golomb_decode, golomb_encod
 from fieldtally.llm.words import blocks, mix, words_of
 from fieldtally.session import release_with, ship_package
 
+#: Words of the longest n-grams.
+ORDER = 3
 #: Bytes of text in one block.
-BLOCK_BYTES = 4 << 20
-#: Count tables for each shuffle partition.
+BLOCK_BYTES = 8 << 20
+#: Count tables for each shuffle partition, at least.
 TABLES_PER_PARTITION = 3
+#: Bytes of text for each count table, at most; bounds the memory of a task.
+TABLE_BYTES = 16 << 20
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 _BITS = 50
 _START, _END = mix(np.array([1, 2], np.uint64))
 
 
+@dataclass
+class Grams:
+    """Distinct n-grams of one length in a block.
+
+    ``keys``: their sorted hashes; ``one``: a token that ends each; ``place``:
+    the n-gram that each token ends; ``context``: the shorter n-gram before
+    each token.  Both are -1 where the text has too few words before.
+    """
+
+    keys: np.ndarray
+    one: np.ndarray
+    place: np.ndarray
+    context: np.ndarray
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """Sum of the tokens' weights by n-gram."""
+        inside = self.place >= 0
+        return np.bincount(self.place[inside], weights[inside], minlength=len(self.keys))
+
+
 class Block:
     """Tokens of a run of documents, each text closed by an end token, and the
-    block's distinct words and word pairs as sorted hashes."""
+    block's distinct n-grams of 1 to ``ORDER`` words."""
 
     def __init__(self, texts: pa.Array):
         words = words_of(texts)
         self.first = words.first + np.arange(len(words.first))
         tokens = np.full(self.first[-1], _END, np.uint64)
         tokens[np.arange(len(words.hashes)) + words.text_of_word()] = words.hashes
-        before = np.append(_START, tokens[:-1])
-        before[self.first[:-1]] = _START
+        before = np.arange(len(tokens)) - np.repeat(self.first[:-1], np.diff(self.first))
         shift = np.uint64(64 - _BITS)
-        self.words, self.word = np.unique((tokens >> shift).astype(np.int64), return_inverse=True)
-        self.pairs, self.one, self.pair = np.unique(
-            (mix(before + mix(tokens)) >> shift).astype(np.int64), return_index=True, return_inverse=True
-        )
-        self.end = int(np.searchsorted(self.words, int(_END >> shift)))
-        self.word, self.pair = self.word.astype(np.int32), self.pair.astype(np.int32)
-        #: Each token's context as an index of ``words``; the start stands in for the end, which is no context.
-        self.context = np.append(self.end, self.word[:-1])
-        self.context[self.first[:-1]] = self.end
+        hashes, context = tokens, np.full(len(tokens), -1, np.int32)
+        self.grams: list[Grams] = []
+        for n in range(1, ORDER + 1):
+            if n > 1:
+                hashes, context = np.append(_START, hashes[:-1]), np.append(np.int32(-1), self.grams[-1].place[:-1])
+            if n == 2:
+                # A text's first word follows the start, which is counted as often as the end.
+                hashes[self.first[:-1]] = _START
+                context[self.first[:-1]] = np.searchsorted(self.grams[0].keys, int(_END >> shift))
+            if n > 1:
+                hashes = mix(hashes + mix(tokens))
+            inside = np.flatnonzero(before >= n - 2)
+            keys, one, found = np.unique((hashes[inside] >> shift).astype(np.int64), return_index=True, return_inverse=True)
+            place = np.full(len(tokens), -1, np.int32)
+            place[inside] = found
+            context[before < n - 2] = -1
+            self.grams.append(Grams(keys, inside[one], place, context))
 
 
 def _parts(keys: np.ndarray, tables: int) -> Iterator[tuple[int, slice]]:
@@ -65,30 +100,33 @@ def _parts(keys: np.ndarray, tables: int) -> Iterator[tuple[int, slice]]:
 
 
 def _send(tables: int):
-    """Blocks of documents, and their words and pairs with training counts."""
+    """Blocks of documents, and their n-grams with training counts and a mark
+    for those in held-out texts."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for n, batch in enumerate(blocks(batches, "text", BLOCK_BYTES)):
-            name = (TaskContext.get().partitionId() << 32) + n
+        for number, batch in enumerate(blocks(batches, "text", BLOCK_BYTES)):
+            name = (TaskContext.get().partitionId() << 32) + number
             block = Block(batch["text"])
             learn = np.repeat(batch["learn"].to_numpy(zero_copy_only=False), np.diff(block.first))
-            rows = [("text", name, 0, None, pack(pa.table(batch)))]
-            for kind, keys, place in (("word", block.words, block.word), ("pair", block.pairs, block.pair)):
-                counts = np.bincount(place, learn, minlength=len(keys))
-                rows += [(kind, name, k, golomb_encode(keys[p]), squeeze(counts[p])) for k, p in _parts(keys, tables)]
-            yield from messages(rows).to_batches()
+            yield from messages([("text", name, 0, None, pack(pa.table(batch)))]).to_batches()
+            for n, grams in enumerate(block.grams, 1):
+                marked = 2 * grams.sums(learn).astype(np.int64) + (grams.sums(~learn) > 0)
+                rows = [(str(n), name, k, golomb_encode(grams.keys[p]), squeeze(marked[p])) for k, p in _parts(grams.keys, tables)]
+                yield from messages(rows).to_batches()
 
     return send
 
 
 def _merge(table: pa.Table) -> pa.Table:
-    """Total counts of one table, sent back to each block in its own order; a
-    pair's first block learns that it is to report it.  Block -1 gets the
+    """Total counts of one table, sent back to each block in its own order; an
+    n-gram's first block learns that it is to report it.  Block -1 gets the
     number of n-grams that occur once, twice and so on, all, and their sum."""
+    table = table.sort_by("block")
     keys = [golomb_decode(k.as_py()) for k in table["keys"]]
-    counts = np.concatenate([expand(c.as_py()) for c in table["data"]])
+    marked = np.concatenate([expand(c.as_py()) for c in table["data"]])
     found, one, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    totals = np.bincount(place, counts).astype(np.int64)
+    totals = np.bincount(place, marked >> 1).astype(np.int64)
+    answers = (2 * totals + (np.bincount(place, marked & 1) > 0))[place]
     reporting = np.zeros(len(place), bool)
     reporting[one] = True
     kind, part = table["kind"][0].as_py(), table["part"][0].as_py()
@@ -96,7 +134,7 @@ def _merge(table: pa.Table) -> pa.Table:
     rows, at = [(kind, -1, part, None, squeeze(sums))], 0
     for block, own in zip(table["block"].to_pylist(), keys, strict=True):
         to = at + len(own)
-        rows.append((kind, block, part, np.packbits(reporting[at:to]).tobytes(), squeeze(totals[place[at:to]])))
+        rows.append((kind, block, part, np.packbits(reporting[at:to]).tobytes(), squeeze(answers[at:to])))
         at = to
     return messages(rows)
 
@@ -115,66 +153,79 @@ def discounts(seen: np.ndarray) -> np.ndarray:
 
 
 class Model:
-    """What all blocks need to know: discounts, and totals over all training tokens."""
+    """What all blocks need to know: discounts by n-gram length, and totals
+    over all training tokens."""
 
-    def __init__(self, words: np.ndarray, pairs: np.ndarray):
+    def __init__(self, seen: list[np.ndarray]):
+        words = seen[0]
         self.types, self.tokens = int(words[-2]), int(words[-1])
-        self.word_discounts, self.pair_discounts = discounts(words), discounts(pairs)
-        kept = self.word_discounts[1 : DISCOUNTED + 1] * words[1 : DISCOUNTED + 1] * np.arange(1, DISCOUNTED + 1)
-        freed = (words[1 : DISCOUNTED + 1] * np.arange(1, DISCOUNTED + 1)).sum() - kept.sum()
+        self.discounts = [discounts(s) for s in seen]
+        counts = np.arange(1, DISCOUNTED + 1) * words[1 : DISCOUNTED + 1]
+        freed = (counts * (1 - self.discounts[0][1 : DISCOUNTED + 1])).sum()
         #: One more count is shared out, so that unknown words never have probability 0.
         self.unknown = (freed + 1) / (self.tokens + 1)
 
-    def word_chance(self, counts: np.ndarray) -> np.ndarray:
-        known = self.word_discounts[np.minimum(counts, DISCOUNTED + 1)] * counts / (self.tokens + 1)
-        return np.where(counts > 0, known, self.unknown)
+    def kept(self, n: int, counts: np.ndarray) -> np.ndarray:
+        """Counts of n-grams of ``n`` words after the discount."""
+        return self.discounts[n - 1][np.minimum(counts, DISCOUNTED + 1)] * counts
 
 
-def _totals(table: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    rows = table.filter(pa.compute.equal(table["kind"], kind)).sort_by("part").to_pylist()
+def _answers(table: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Total counts of a block's n-grams, which of them held-out texts have,
+    and which this block is to report."""
+    rows = table.filter(pa.compute.equal(table["kind"], str(n))).sort_by("part").to_pylist()
     counts = [expand(r["data"]) for r in rows]
     marks = [np.unpackbits(np.frombuffer(r["keys"], np.uint8), count=len(c)) for r, c in zip(rows, counts, strict=True)]
-    return np.concatenate(counts), np.concatenate(marks).astype(bool)
+    marked = np.concatenate([np.zeros(0, np.int64), *counts])
+    return marked >> 1, (marked & 1).astype(bool), np.concatenate([np.zeros(0, np.uint8), *marks]).astype(bool)
 
 
 def _apply(model: Model, tables: int):
     """Score each document but for its contexts' backoff weights, and report
-    what this block's pairs add to those."""
+    what this block's n-grams add to those."""
 
     def apply(table: pa.Table) -> pa.Table:
         text = table.filter(pa.compute.equal(table["kind"], "text"))
         name, packed = text["block"][0].as_py(), text["data"][0].as_py()
         docs = pa.ipc.open_stream(packed).read_all().combine_chunks()
         block = Block(docs["text"].combine_chunks())
-        (words, _), (pairs, reporting) = _totals(table, "word"), _totals(table, "pair")
-        chance = model.word_chance(words)
-        kept = model.pair_discounts[np.minimum(pairs, DISCOUNTED + 1)] * pairs
-        context = block.context[block.one]
-        told = reporting & (pairs > 0)
-        freed = np.bincount(context[told], (pairs - kept)[told], minlength=len(words)).astype("<f4")
-        covered = np.bincount(context[told], chance[block.word[block.one]][told], minlength=len(words)).astype("<f4")
-        seen, known = pairs[block.pair] > 0, words[block.context] > 0
-        value = np.where(seen, np.maximum(kept[block.pair], 1e-300), chance[block.word])
-        logs = np.log10(value) - np.where(known, np.log10(words[block.context] + 1.0), 0)
-        at = block.first[:-1]
-        count = words[block.word]
+        words = block.grams[0]
+        totals, held, _ = _answers(table, 1)
+        chance = np.where(totals > 0, model.kept(1, totals) / (model.tokens + 1), model.unknown)
+        logs, count = np.log10(chance)[words.place], totals[words.place]
         base = np.log10((count + 0.5) / (model.tokens + 0.5 * (model.types + 1)))
-        waiting = np.flatnonzero(known & ~seen)
-        asked = np.zeros(len(words), bool)
-        asked[block.context[waiting]] = True
-        text = np.searchsorted(block.first, waiting, "right") - 1
+        rows, texts, contexts, asked_before = [], [], [], 0
+        for n in range(2, ORDER + 1):
+            shorter, grams = block.grams[n - 2 : n]
+            # The last entry stands for n-grams that would begin before the text.
+            before = np.append(totals, 0)
+            totals, held_now, reporting = _answers(table, n)
+            kept = model.kept(n, totals)
+            context = grams.context[grams.one]
+            told = reporting & (totals > 0) & held[context]
+            freed = np.bincount(context[told], (totals - kept)[told], minlength=len(held))
+            covered = np.bincount(context[told], chance[shorter.place[grams.one]][told], minlength=len(held))
+            seen = np.append(totals > 0, False)[grams.place]
+            found = np.append(np.log10(np.maximum(kept, 1e-300)), 0)[grams.place]
+            in_context = before[grams.context]
+            logs = np.where(seen, found, logs) - np.log10(in_context + 1.0)
+            waiting = np.flatnonzero((in_context > 0) & ~seen)
+            used = covered > 0
+            used[grams.context[waiting]] = True
+            texts.append(np.searchsorted(block.first, waiting, "right") - 1)
+            contexts.append(asked_before + (np.cumsum(used) - 1)[grams.context[waiting]])
+            asked_before += int(used.sum())
+            keys, sums = shorter.keys[used], np.stack([freed[used], covered[used]])
+            rows += [(f"after {n - 1}", name, k, golomb_encode(keys[p]), squeeze(sums[:, p].copy().view("<i8"))) for k, p in _parts(keys, tables)]
+            chance, held = kept / (before[context] + 1), held_now
+        at = block.first[:-1]
         scored = pa.table({
             "doc_id": docs["doc_id"], "held_out": pa.array(~docs["learn"].to_numpy()),
             "n_tokens": np.diff(block.first), "n_known": np.add.reduceat((count > 0).astype(np.int64), at),
             "base_score": np.add.reduceat(base, at), "score": np.add.reduceat(logs, at),
         })
-        used = asked | (covered > 0)
-        place = np.cumsum(used) - 1
-        pending = pa.table({"text": text.astype(np.int32), "context": place[block.context[waiting]].astype(np.int32)})
-        keys, sums = block.words[used], np.stack([freed[used], covered[used]], axis=1)
-        rows = [("scored", name, 0, pack(pending), pack(scored))]
-        rows += [("context", name, k, golomb_encode(keys[p]), sums[p].tobytes()) for k, p in _parts(keys, tables)]
-        return messages(rows)
+        pending = pa.table({"text": np.concatenate(texts).astype(np.int32), "context": np.concatenate(contexts).astype(np.int32)})
+        return messages([("scored", name, 0, pack(pending), pack(scored)), *rows])
 
     return apply
 
@@ -182,26 +233,27 @@ def _apply(model: Model, tables: int):
 def _weigh(table: pa.Table) -> pa.Table:
     """Backoff weights of one table's contexts: the freed counts, over the
     chance of all words that were not seen there."""
+    table = table.sort_by("block")
     keys = [golomb_decode(k.as_py()) for k in table["keys"]]
-    sums = np.concatenate([np.frombuffer(d.as_py(), "<f4").reshape(-1, 2) for d in table["data"]])
+    sums = np.concatenate([expand(d.as_py()).view("<f8").reshape(2, -1) for d in table["data"]], axis=1)
     _, place = np.unique(np.concatenate(keys), return_inverse=True)
-    freed, covered = (np.bincount(place, sums[:, k]) for k in (0, 1))
+    freed, covered = (np.bincount(place, s) for s in sums)
     weights = np.log10((freed + 1) / np.maximum(1 - covered, 1e-12))[place]
     ends = np.cumsum([len(k) for k in keys])
     parts = [weights[to - len(k) : to].astype("<f8").tobytes() for k, to in zip(keys, ends, strict=True)]
-    named = zip(table["block"].to_pylist(), table["part"].to_pylist(), parts, strict=True)
-    return messages([("weight", block, part, None, data) for block, part, data in named])
+    named = zip(table["kind"].to_pylist(), table["block"].to_pylist(), table["part"].to_pylist(), parts, strict=True)
+    return messages([(kind, block, part, None, data) for kind, block, part, data in named])
 
 
 def _finish(table: pa.Table) -> pa.Table:
-    """Add the backoff weights of unseen pairs to their documents' scores."""
-    rows = sorted(table.to_pylist(), key=lambda r: (r["kind"], r["part"]))
-    scored = pa.ipc.open_stream(rows[0]["data"]).read_all()
-    pending = pa.ipc.open_stream(rows[0]["keys"]).read_all()
+    """Add the backoff weights of unseen n-grams to their documents' scores."""
+    *weights, last = sorted(table.to_pylist(), key=lambda r: (r["kind"], r["part"]))
+    scored = pa.ipc.open_stream(last["data"]).read_all()
+    pending = pa.ipc.open_stream(last["keys"]).read_all()
     score = scored["score"].to_numpy().copy()
     if len(pending):
-        weights = np.concatenate([np.frombuffer(r["data"], "<f8") for r in rows[1:]])
-        score += np.bincount(pending["text"].to_numpy(), weights[pending["context"].to_numpy()], minlength=len(score))
+        found = np.concatenate([np.frombuffer(r["data"], "<f8") for r in weights])
+        score += np.bincount(pending["text"].to_numpy(), found[pending["context"].to_numpy()], minlength=len(score))
     return scored.set_column(scored.schema.get_field_index("score"), "score", pa.array(score))
 
 
@@ -218,18 +270,19 @@ def katz_scores(documents: DataFrame, held_out) -> DataFrame:
     """
     spark = documents.sparkSession
     ship_package(spark)
-    tables = TABLES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = documents.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    tables = max(TABLES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // TABLE_BYTES))
     learn = ~F.coalesce(held_out, F.lit(False))
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), learn.alias("learn"))
     sent = docs.mapInArrow(_send(tables), MESSAGE).persist()
     merged = sent.where("kind <> 'text'").groupBy("kind", "part").applyInArrow(_merge, MESSAGE).persist()
-    sums = {kind: np.zeros(DISCOUNTED + 5, np.int64) for kind in ("word", "pair")}
-    for row in merged.where("block = -1").select("kind", "data").collect():
-        sums[row["kind"]] += expand(row["data"])
-    model = Model(sums["word"], sums["pair"])
+    seen = [np.zeros(DISCOUNTED + 5, np.int64) for _ in range(ORDER)]
+    for row in merged.where("block = -1").select("kind", "data").toLocalIterator():
+        seen[int(row["kind"]) - 1] += expand(row["data"])
+    model = Model(seen)
     replies = merged.where("block >= 0").unionAll(sent.where("kind = 'text'"))
     applied = replies.groupBy("block").applyInArrow(_apply(model, tables), MESSAGE).persist()
-    weights = applied.where("kind = 'context'").groupBy("part").applyInArrow(_weigh, MESSAGE)
+    weights = applied.where("kind like 'after %'").groupBy("kind", "part").applyInArrow(_weigh, MESSAGE)
     scores = applied.where("kind = 'scored'").unionAll(weights).groupBy("block").applyInArrow(
         _finish, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )

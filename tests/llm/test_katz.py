@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from math import log10
 
 import numpy as np
@@ -24,25 +24,34 @@ class _Plain:
     """The same model over dictionaries."""
 
     def __init__(self, texts):
-        self.words, self.pairs = Counter(), Counter()
+        self.grams = [Counter() for _ in range(3)]
         for tokens in map(_tokens, texts):
-            self.words.update(tokens)
-            self.pairs.update(zip(["<s>", *tokens], tokens))
-        self.n = sum(self.words.values())
-        self.dw, self.dp = katz.discounts(_seen(self.words)), katz.discounts(_seen(self.pairs))
-
-    def word(self, w):
-        if c := self.words[w]:
-            return self.dw[min(c, 6)] * c / (self.n + 1)
-        return 1 - sum(self.word(v) for v in self.words if self.words[v])
-
-    def pair(self, h, w):
-        total = self.words["</s>" if h == "<s>" else h]
-        if not total:
-            return self.word(w)
-        after = {b: c for (a, b), c in self.pairs.items() if a == h}
-        chance = {b: self.dp[min(c, 6)] * c / (total + 1) for b, c in after.items()}
-        return chance.get(w) or (1 - sum(chance.values())) / (1 - sum(map(self.word, chance))) * self.word(w)
+            self.grams[0].update((t,) for t in tokens)
+            for n in (1, 2):
+                self.grams[n].update(zip(*(["<s>", *tokens][k:] for k in range(n + 1))))
+        self.n = sum(self.grams[0].values())
+        self.discounts = [katz.discounts(_seen(g)) for g in self.grams]
+        self.followers = defaultdict(dict)
+        for gram, c in [*self.grams[1].items(), *self.grams[2].items()]:
+            self.followers[gram[:-1]][gram[-1]] = c
+        self.known = {w: self.discounts[0][min(c, 6)] * c / (self.n + 1) for (w,), c in self.grams[0].items()}
+
+    def after(self, history, word):
+        """Probability of a word after up to two words."""
+        if not history:
+            return self.known.get(word) or 1 - sum(self.known.values())
+        seen = self.followers[history]
+        if not seen:
+            return self.after(history[1:], word)
+        chance = {w: self.discounts[len(history)][min(c, 6)] * c / (sum(seen.values()) + 1) for w, c in seen.items()}
+        if word in chance:
+            return chance[word]
+        left = 1 - sum(self.after(history[1:], w) for w in chance)
+        return (1 - sum(chance.values())) / left * self.after(history[1:], word)
+
+    def score(self, tokens):
+        line = ["<s>", *tokens]
+        return sum(log10(self.after(tuple(line[max(0, i - 2) : i]), line[i])) for i in range(1, len(line)))
 
 
 @pytest.fixture
@@ -58,15 +67,15 @@ def test_matches_plain_counts_and_adds_up_to_one(documents, rows, monkeypatch):
     got = katz.katz_scores(documents(rows).repartition(3), F.col("doc_id") % 5 == 3).collect()
     assert len(got) == len(rows)
     plain = _Plain([t for i, t in rows if i % 5 != 3])
-    types = len(plain.words)
+    types = len(plain.known)
     for r in got:
         tokens = _tokens(rows[r.doc_id][1])
-        known = [plain.words[t] for t in tokens]
+        known = [plain.grams[0][t,] for t in tokens]
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (r.doc_id % 5 == 3, len(tokens), sum(c > 0 for c in known), plain.n)
         assert r.base_score == pytest.approx(sum(log10((c + 0.5) / (plain.n + 0.5 * (types + 1))) for c in known))
-        assert r.score == pytest.approx(sum(log10(plain.pair(*p)) for p in zip(["<s>", *tokens], tokens)), rel=1e-5)
-    for context in ("<s>", "w1", "w2", "w7", "new"):
-        assert sum(plain.pair(context, w) for w in [*plain.words, "unknown"] if w == "unknown" or plain.words[w]) == pytest.approx(1)
+        assert r.score == pytest.approx(plain.score(tokens), rel=1e-9)
+    for history in (("<s>",), ("w1",), ("w7",), ("new",), ("<s>", "w1"), ("w1", "w1"), ("w1", "w2"), ("w2", "new")):
+        assert sum(plain.after(history, w) for w in [*plain.known, "unknown"]) == pytest.approx(1)
 
 
 def test_repeated_rows_missing_ids_and_nothing_to_learn(documents):
