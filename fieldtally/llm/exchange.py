@@ -45,20 +45,31 @@ def messages(rows: list[tuple]) -> pa.Table:
     return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
 
-def pack(table: pa.Table) -> bytes:
+def pack(table: pa.Table, level: int = 1) -> bytes:
     """A table as one compressed value; ``pa.ipc.open_stream`` reads it."""
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    codec = pa.Codec("zstd", compression_level=level)
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=codec)) as out:
         out.write_table(table)
     return sink.getvalue().to_pybytes()
 
 
-def squeeze(values: np.ndarray) -> bytes:
-    """Counts as compressed bytes; most are small and alike."""
-    raw = values.astype("<i8").tobytes()
+def deflate(raw: bytes) -> bytes:
+    """Bytes, compressed, behind their length."""
     return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
 
 
+def inflate(data: bytes) -> bytes:
+    """The bytes that ``deflate`` was given."""
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """Counts as compressed bytes.  Most are small and alike, so all lowest
+    bytes come first, then all next ones."""
+    return deflate(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
 def expand(data: bytes) -> np.ndarray:
     """The counts that ``squeeze`` was given."""
-    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True), "<i8")
+    return np.frombuffer(inflate(data), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()

@@ -26,24 +26,45 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.llm.exchange import MESSAGE, expand, golomb_decode, golomb_encode, messages, pack, squeeze
+from fieldtally.llm.exchange import MESSAGE, deflate, expand, golomb_decode, golomb_encode, inflate, messages, pack, squeeze
 from fieldtally.llm.words import blocks, mix, words_of
 from fieldtally.session import release_with, ship_package
 
 #: Words of the longest n-grams.
 ORDER = 3
 #: Bytes of text in one block.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
+#: Compression level of texts; they are shuffled once.
+TEXT_LEVEL = 6
 #: Count tables for each shuffle partition, at least.
 TABLES_PER_PARTITION = 3
 #: Bytes of text for each count table, at most; bounds the memory of a task.
 TABLE_BYTES = 16 << 20
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
-_BITS = 50
 _START, _END = mix(np.array([1, 2], np.uint64))
 
 
+@dataclass(frozen=True)
+class Tables:
+    """Tables that n-grams are dealt out to by ``bits`` of their hash."""
+
+    number: int
+    bits: int
+
+    @classmethod
+    def of_size(cls, text_bytes: int, partitions: int) -> Tables:
+        """Hashes grow with the text, so that a new n-gram is taken for a
+        counted one with a chance of a few millionths at every size."""
+        number = max(TABLES_PER_PARTITION * partitions, -(-text_bytes // TABLE_BYTES))
+        return cls(number, min(62, max(40, text_bytes.bit_length() + 15)))
+
+    def split(self, keys: np.ndarray) -> Iterator[tuple[int, slice]]:
+        """Each table that has some of the sorted keys, and where they are."""
+        cuts = np.searchsorted(keys, np.arange(self.number + 1) * -(-(1 << self.bits) // self.number))
+        return ((int(k), slice(cuts[k], cuts[k + 1])) for k in np.flatnonzero(np.diff(cuts)))
+
+
 @dataclass
 class Grams:
     """Distinct n-grams of one length in a block.
@@ -68,13 +89,13 @@ class Block:
     """Tokens of a run of documents, each text closed by an end token, and the
     block's distinct n-grams of 1 to ``ORDER`` words."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, bits: int):
         words = words_of(texts)
         self.first = words.first + np.arange(len(words.first))
         tokens = np.full(self.first[-1], _END, np.uint64)
         tokens[np.arange(len(words.hashes)) + words.text_of_word()] = words.hashes
         before = np.arange(len(tokens)) - np.repeat(self.first[:-1], np.diff(self.first))
-        shift = np.uint64(64 - _BITS)
+        shift = np.uint64(64 - bits)
         hashes, context = tokens, np.full(len(tokens), -1, np.int32)
         self.grams: list[Grams] = []
         for n in range(1, ORDER + 1):
@@ -94,24 +115,19 @@ class Block:
             self.grams.append(Grams(keys, inside[one], place, context))
 
 
-def _parts(keys: np.ndarray, tables: int) -> Iterator[tuple[int, slice]]:
-    cuts = np.searchsorted(keys, np.arange(tables + 1) * -(-(1 << _BITS) // tables))
-    return ((int(k), slice(cuts[k], cuts[k + 1])) for k in np.flatnonzero(np.diff(cuts)))
-
-
-def _send(tables: int):
+def _send(tables: Tables):
     """Blocks of documents, and their n-grams with training counts and a mark
     for those in held-out texts."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(blocks(batches, "text", BLOCK_BYTES)):
             name = (TaskContext.get().partitionId() << 32) + number
-            block = Block(batch["text"])
+            block = Block(batch["text"], tables.bits)
             learn = np.repeat(batch["learn"].to_numpy(zero_copy_only=False), np.diff(block.first))
-            yield from messages([("text", name, 0, None, pack(pa.table(batch)))]).to_batches()
+            yield from messages([("text", name, 0, None, pack(pa.table(batch), TEXT_LEVEL))]).to_batches()
             for n, grams in enumerate(block.grams, 1):
                 marked = 2 * grams.sums(learn).astype(np.int64) + (grams.sums(~learn) > 0)
-                rows = [(str(n), name, k, golomb_encode(grams.keys[p]), squeeze(marked[p])) for k, p in _parts(grams.keys, tables)]
+                rows = [(str(n), name, k, golomb_encode(grams.keys[p]), squeeze(marked[p])) for k, p in tables.split(grams.keys)]
                 yield from messages(rows).to_batches()
 
     return send
@@ -180,7 +196,7 @@ def _answers(table: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return marked >> 1, (marked & 1).astype(bool), np.concatenate([np.zeros(0, np.uint8), *marks]).astype(bool)
 
 
-def _apply(model: Model, tables: int):
+def _apply(model: Model, tables: Tables):
     """Score each document but for its contexts' backoff weights, and report
     what this block's n-grams add to those."""
 
@@ -188,7 +204,7 @@ def _apply(model: Model, tables: int):
         text = table.filter(pa.compute.equal(table["kind"], "text"))
         name, packed = text["block"][0].as_py(), text["data"][0].as_py()
         docs = pa.ipc.open_stream(packed).read_all().combine_chunks()
-        block = Block(docs["text"].combine_chunks())
+        block = Block(docs["text"].combine_chunks(), tables.bits)
         words = block.grams[0]
         totals, held, _ = _answers(table, 1)
         chance = np.where(totals > 0, model.kept(1, totals) / (model.tokens + 1), model.unknown)
@@ -210,13 +226,15 @@ def _apply(model: Model, tables: int):
             in_context = before[grams.context]
             logs = np.where(seen, found, logs) - np.log10(in_context + 1.0)
             waiting = np.flatnonzero((in_context > 0) & ~seen)
-            used = covered > 0
-            used[grams.context[waiting]] = True
+            asked = np.zeros(len(held), bool)
+            asked[grams.context[waiting]] = True
+            used = asked | (covered > 0)
             texts.append(np.searchsorted(block.first, waiting, "right") - 1)
             contexts.append(asked_before + (np.cumsum(used) - 1)[grams.context[waiting]])
             asked_before += int(used.sum())
-            keys, sums = shorter.keys[used], np.stack([freed[used], covered[used]])
-            rows += [(f"after {n - 1}", name, k, golomb_encode(keys[p]), squeeze(sums[:, p].copy().view("<i8"))) for k, p in _parts(keys, tables)]
+            keys, sums = shorter.keys[used], np.stack([freed[used], covered[used], asked[used]])
+            for k, p in tables.split(keys):
+                rows.append((f"after {n - 1}", name, k, golomb_encode(keys[p]), deflate(sums[:, p].astype("<f8").tobytes())))
             chance, held = kept / (before[context] + 1), held_now
         at = block.first[:-1]
         scored = pa.table({
@@ -232,15 +250,16 @@ def _apply(model: Model, tables: int):
 
 def _weigh(table: pa.Table) -> pa.Table:
     """Backoff weights of one table's contexts: the freed counts, over the
-    chance of all words that were not seen there."""
+    chance of all words that were not seen there.  Blocks that only report on
+    a context get a zero."""
     table = table.sort_by("block")
     keys = [golomb_decode(k.as_py()) for k in table["keys"]]
-    sums = np.concatenate([expand(d.as_py()).view("<f8").reshape(2, -1) for d in table["data"]], axis=1)
+    sums = np.concatenate([np.frombuffer(inflate(d.as_py()), "<f8").reshape(3, -1) for d in table["data"]], axis=1)
     _, place = np.unique(np.concatenate(keys), return_inverse=True)
-    freed, covered = (np.bincount(place, s) for s in sums)
-    weights = np.log10((freed + 1) / np.maximum(1 - covered, 1e-12))[place]
+    freed, covered = (np.bincount(place, s) for s in sums[:2])
+    weights = np.log10((freed + 1) / np.maximum(1 - covered, 1e-12))[place] * sums[2]
     ends = np.cumsum([len(k) for k in keys])
-    parts = [weights[to - len(k) : to].astype("<f8").tobytes() for k, to in zip(keys, ends, strict=True)]
+    parts = [deflate(weights[to - len(k) : to].astype("<f8").tobytes()) for k, to in zip(keys, ends, strict=True)]
     named = zip(table["kind"].to_pylist(), table["block"].to_pylist(), table["part"].to_pylist(), parts, strict=True)
     return messages([(kind, block, part, None, data) for kind, block, part, data in named])
 
@@ -252,7 +271,7 @@ def _finish(table: pa.Table) -> pa.Table:
     pending = pa.ipc.open_stream(last["keys"]).read_all()
     score = scored["score"].to_numpy().copy()
     if len(pending):
-        found = np.concatenate([np.frombuffer(r["data"], "<f8") for r in weights])
+        found = np.concatenate([np.frombuffer(inflate(r["data"]), "<f8") for r in weights])
         score += np.bincount(pending["text"].to_numpy(), found[pending["context"].to_numpy()], minlength=len(score))
     return scored.set_column(scored.schema.get_field_index("score"), "score", pa.array(score))
 
@@ -271,7 +290,7 @@ def katz_scores(documents: DataFrame, held_out) -> DataFrame:
     spark = documents.sparkSession
     ship_package(spark)
     size = documents.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    tables = max(TABLES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // TABLE_BYTES))
+    tables = Tables.of_size(size, int(spark.conf.get("spark.sql.shuffle.partitions")))
     learn = ~F.coalesce(held_out, F.lit(False))
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), learn.alias("learn"))
     sent = docs.mapInArrow(_send(tables), MESSAGE).persist()
