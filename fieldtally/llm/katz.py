@@ -33,7 +33,7 @@ from fieldtally.session import release_with, ship_package
 #: Words of the longest n-grams.
 ORDER = 3
 #: Bytes of text in one block.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 5 << 20
 #: Compression level of texts; they are shuffled once.
 TEXT_LEVEL = 6
 #: Count tables for each shuffle partition, at least.
@@ -85,6 +85,18 @@ class Grams:
         return np.bincount(self.place[inside], weights[inside], minlength=len(self.keys))
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``np.unique`` with the first place of each value and each value's
+    index, in half the memory."""
+    order = np.argsort(values, kind="stable").astype(np.int32)
+    ordered = values[order]
+    new = np.ones(len(values), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    place = np.empty(len(values), np.int32)
+    place[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    return ordered[new], order[new], place
+
+
 class Block:
     """Tokens of a run of documents, each text closed by an end token, and the
     block's distinct n-grams of 1 to ``ORDER`` words."""
@@ -94,7 +106,8 @@ class Block:
         self.first = words.first + np.arange(len(words.first))
         tokens = np.full(self.first[-1], _END, np.uint64)
         tokens[np.arange(len(words.hashes)) + words.text_of_word()] = words.hashes
-        before = np.arange(len(tokens)) - np.repeat(self.first[:-1], np.diff(self.first))
+        del words
+        before = np.arange(len(tokens), dtype=np.int32) - np.repeat(self.first[:-1].astype(np.int32), np.diff(self.first))
         shift = np.uint64(64 - bits)
         hashes, context = tokens, np.full(len(tokens), -1, np.int32)
         self.grams: list[Grams] = []
@@ -107,11 +120,12 @@ class Block:
                 context[self.first[:-1]] = np.searchsorted(self.grams[0].keys, int(_END >> shift))
             if n > 1:
                 hashes = mix(hashes + mix(tokens))
-            inside = np.flatnonzero(before >= n - 2)
-            keys, one, found = np.unique((hashes[inside] >> shift).astype(np.int64), return_index=True, return_inverse=True)
-            place = np.full(len(tokens), -1, np.int32)
-            place[inside] = found
-            context[before < n - 2] = -1
+            inside = np.flatnonzero(before >= n - 2).astype(np.int32)
+            keys, one, place = _distinct((hashes[inside] >> shift).view(np.int64))
+            if len(inside) < len(tokens):
+                found, place = place, np.full(len(tokens), -1, np.int32)
+                place[inside] = found
+                context[before < n - 2] = -1
             self.grams.append(Grams(keys, inside[one], place, context))
 
 
@@ -205,11 +219,15 @@ def _apply(model: Model, tables: Tables):
         name, packed = text["block"][0].as_py(), text["data"][0].as_py()
         docs = pa.ipc.open_stream(packed).read_all().combine_chunks()
         block = Block(docs["text"].combine_chunks(), tables.bits)
-        words = block.grams[0]
+        docs = docs.drop_columns("text")
+        del text, packed
+        at, words = block.first[:-1], block.grams[0]
         totals, held, _ = _answers(table, 1)
         chance = np.where(totals > 0, model.kept(1, totals) / (model.tokens + 1), model.unknown)
         logs, count = np.log10(chance)[words.place], totals[words.place]
-        base = np.log10((count + 0.5) / (model.tokens + 0.5 * (model.types + 1)))
+        known = np.add.reduceat((count > 0).astype(np.int64), at)
+        base = np.add.reduceat(np.log10((count + 0.5) / (model.tokens + 0.5 * (model.types + 1))), at)
+        del count
         rows, texts, contexts, asked_before = [], [], [], 0
         for n in range(2, ORDER + 1):
             shorter, grams = block.grams[n - 2 : n]
@@ -236,11 +254,10 @@ def _apply(model: Model, tables: Tables):
             for k, p in tables.split(keys):
                 rows.append((f"after {n - 1}", name, k, golomb_encode(keys[p]), deflate(sums[:, p].astype("<f8").tobytes())))
             chance, held = kept / (before[context] + 1), held_now
-        at = block.first[:-1]
         scored = pa.table({
             "doc_id": docs["doc_id"], "held_out": pa.array(~docs["learn"].to_numpy()),
-            "n_tokens": np.diff(block.first), "n_known": np.add.reduceat((count > 0).astype(np.int64), at),
-            "base_score": np.add.reduceat(base, at), "score": np.add.reduceat(logs, at),
+            "n_tokens": np.diff(block.first), "n_known": known,
+            "base_score": base, "score": np.add.reduceat(logs, at),
         })
         pending = pa.table({"text": np.concatenate(texts).astype(np.int32), "context": np.concatenate(contexts).astype(np.int32)})
         return messages([("scored", name, 0, pack(pending), pack(scored)), *rows])
