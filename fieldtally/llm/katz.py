@@ -129,16 +129,23 @@ class Block:
             self.grams.append(Grams(keys, inside[one], place, context))
 
 
+def _store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents in blocks, compressed."""
+    for number, batch in enumerate(blocks(batches, "text", BLOCK_BYTES)):
+        name = (TaskContext.get().partitionId() << 32) + number
+        yield from messages([("text", name, 0, None, pack(pa.table(batch), TEXT_LEVEL))]).to_batches()
+
+
 def _send(tables: Tables):
-    """Blocks of documents, and their n-grams with training counts and a mark
-    for those in held-out texts."""
+    """The n-grams of blocks with training counts and a mark for those in
+    held-out texts."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(blocks(batches, "text", BLOCK_BYTES)):
-            name = (TaskContext.get().partitionId() << 32) + number
-            block = Block(batch["text"], tables.bits)
-            learn = np.repeat(batch["learn"].to_numpy(zero_copy_only=False), np.diff(block.first))
-            yield from messages([("text", name, 0, None, pack(pa.table(batch), TEXT_LEVEL))]).to_batches()
+        for name, packed in ((n.as_py(), d.as_py()) for b in batches for n, d in zip(b["block"], b["data"], strict=True)):
+            docs = pa.ipc.open_stream(packed).read_all()
+            block = Block(docs["text"].combine_chunks(), tables.bits)
+            learn = np.repeat(docs["learn"].to_numpy(), np.diff(block.first))
+            del docs
             for n, grams in enumerate(block.grams, 1):
                 marked = 2 * grams.sums(learn).astype(np.int64) + (grams.sums(~learn) > 0)
                 rows = [(str(n), name, k, golomb_encode(grams.keys[p]), squeeze(marked[p])) for k, p in tables.split(grams.keys)]
@@ -310,14 +317,19 @@ def katz_scores(documents: DataFrame, held_out) -> DataFrame:
     tables = Tables.of_size(size, int(spark.conf.get("spark.sql.shuffle.partitions")))
     learn = ~F.coalesce(held_out, F.lit(False))
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), learn.alias("learn"))
-    sent = docs.mapInArrow(_send(tables), MESSAGE).persist()
-    merged = sent.where("kind <> 'text'").groupBy("kind", "part").applyInArrow(_merge, MESSAGE).persist()
-    seen = [np.zeros(DISCOUNTED + 5, np.int64) for _ in range(ORDER)]
-    for row in merged.where("block = -1").select("kind", "data").toLocalIterator():
-        seen[int(row["kind"]) - 1] += expand(row["data"])
-    model = Model(seen)
-    replies = merged.where("block >= 0").unionAll(sent.where("kind = 'text'"))
-    applied = replies.groupBy("block").applyInArrow(_apply(model, tables), MESSAGE).persist()
+    stored = docs.mapInArrow(_store, MESSAGE).persist()
+    merged = stored.mapInArrow(_send(tables), MESSAGE).groupBy("kind", "part").applyInArrow(_merge, MESSAGE).persist()
+    try:
+        seen = [np.zeros(DISCOUNTED + 5, np.int64) for _ in range(ORDER)]
+        for row in merged.where("block = -1").select("kind", "data").toLocalIterator():
+            seen[int(row["kind"]) - 1] += expand(row["data"])
+        model = Model(seen)
+        replies = merged.where("block >= 0").unionAll(stored)
+        applied = replies.groupBy("block").applyInArrow(_apply(model, tables), MESSAGE).persist()
+        applied.count()
+    finally:  # texts and counts make room before the contexts' weights are exchanged
+        stored.unpersist()
+        merged.unpersist()
     weights = applied.where("kind like 'after %'").groupBy("kind", "part").applyInArrow(_weigh, MESSAGE)
     scores = applied.where("kind = 'scored'").unionAll(weights).groupBy("block").applyInArrow(
         _finish, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
@@ -325,7 +337,7 @@ def katz_scores(documents: DataFrame, held_out) -> DataFrame:
     scores = scores.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
-    return release_with(scores, sent, merged, applied)
+    return release_with(scores, applied)
 
 
 def katz_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
