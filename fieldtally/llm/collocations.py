@@ -45,8 +45,9 @@ def _words(batch: pa.RecordBatch) -> tuple[Words, np.ndarray]:
     words = words_of(batch["text"], _SEPARATORS)
     langs = words_of(batch["lang"], byte_set(), lower=False)
     seeds = np.zeros(batch.num_rows, np.uint64)
-    seeds[langs.counts() > 0] = langs.hashes
-    return words, mix(words.hashes ^ np.repeat(seeds, words.counts()))
+    # Mixed once more, since a word may be written like the name of a language.
+    seeds[langs.counts() > 0] = mix(langs.hashes)
+    return words, mix(words.hashes + np.repeat(seeds, words.counts()))
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

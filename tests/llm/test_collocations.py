@@ -67,6 +67,16 @@ def test_matches_counts_of_every_phrase(documents, monkeypatch, top, widen):
     assert found == _brute_force(rows, top, 10)
 
 
+def test_words_written_like_languages(documents):
+    # Invented texts: "de" in fr and "fr" in de, and each language's name in its own texts.
+    rows = [("fr", "vin de table " * 12), ("de", "wein fr alle " * 15), ("de", "de facto " * 11), ("fr", "fr info " * 13)]
+    docs = documents(list(enumerate(t for _, t in rows))).drop("lang")
+    langs = docs.sparkSession.createDataFrame([(i, x) for i, (x, _) in enumerate(rows)], "doc_id long, lang string")
+    got = co.collocations(docs.join(langs, "doc_id"), min_count=10).collect()
+    found = {(r.lang, r["rank"]): (r.phrase, r.a, r.l, r.r, r.n, r.score) for r in got}
+    assert len(got) == len(found) and found == _brute_force(rows, 2000, 10)
+
+
 def test_scores_beyond_64_bits(spark):
     row = spark.range(1).select(
         co.collocation_score(F.lit(1 << 62), F.lit((1 << 62) + 7), F.lit((1 << 63) - 1)).alias("score")
