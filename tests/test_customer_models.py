@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions import parse_visit_time
 from fieldtally.functions.canonical import canonical_text
+from fieldtally.plans import suggestions
 from fieldtally.plans.churn import customer_churn_risk
 from fieldtally.plans.suggestions import customer_sku_suggestions
 from fieldtally.schema import ENTRY_SCHEMA, VISIT_SCHEMA
@@ -68,6 +69,14 @@ def test_later_purchases_do_not_change_earlier_suggestions(spark):
     assert rows[0] == rows[1] != []
 
 
+def test_suggestions_are_the_same_in_small_groups_and_blocks(spark, monkeypatch):
+    entries = load_entries(spark, data_dir("sf0.001"))
+    whole = sorted(map(tuple, customer_sku_suggestions(entries).collect()))
+    for name, size in (("GROUP_PURCHASES", 400), ("BLOCK_SKUS", 40), ("CELLS", 500)):
+        monkeypatch.setattr(suggestions, name, size)
+    assert sorted(map(tuple, customer_sku_suggestions(entries).collect())) == whole != []
+
+
 def test_churn_chances_are_right_on_the_earlier_date(spark):
     visits = load_visits(spark, data_dir("sf0.01"))
     got = customer_churn_risk(visits).collect()
