@@ -236,20 +236,34 @@ def customer_segments(entries: DataFrame, k: int = 5, seed: int = 7) -> DataFram
 
 # --- entry anomalies ---------------------------------------------------------------
 
-def _robust_z(df: DataFrame, keys: list[str], col: str, name: str, floor: float) -> DataFrame:
-    """Robust z-score of ``col`` within ``keys``: 0.6745 (x - median) / MAD,
-    with the MAD floored at ``floor``; medians are approximate (bounded rank
-    error) and computed as grouped aggregates."""
-    med = df.groupBy(*keys).agg(F.percentile_approx(col, 0.5, 1000).alias("_med"))
-    with_med = df.join(med, keys, "left")
-    mad = with_med.groupBy(*keys).agg(F.percentile_approx(F.abs(F.col(col) - F.col("_med")), 0.5, 1000).alias("_mad"))
+def _usual(rows: DataFrame, keys: list[str], col: str) -> DataFrame:
+    """Per ``keys``, the median of ``col`` and the median distance from it, as
+    ``<col>_med`` and ``<col>_mad``; of an even number, the lower middle value.
+
+    Equal values are counted first, so a busy rep's entries never meet in one
+    task, only that rep's distinct values."""
+    counts = rows.where(F.col(col).isNotNull()).groupBy(*keys, F.col(col).alias("_x")).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*keys)
+
+    def median(of: str):
+        return F.min(F.when(2 * F.col("_upto") >= F.col("_all"), F.col(of)))
+
     return (
-        with_med.join(mad, keys, "left")
-        .withColumn(name, F.lit(0.6745) * (F.col(col) - F.col("_med")) / F.greatest(F.col("_mad"), F.lit(floor)))
-        .drop("_med", "_mad")
+        counts.withColumn("_upto", F.sum("_n").over(group.orderBy("_x")))
+        .withColumn("_all", F.sum("_n").over(group))
+        .withColumn("_med", median("_x").over(group))
+        .withColumn("_off", F.abs(F.col("_x") - F.col("_med")))
+        .withColumn("_upto", F.sum("_n").over(group.orderBy("_off")))
+        .groupBy(*keys)
+        .agg(F.first("_med").alias(f"{col}_med"), median("_off").alias(f"{col}_mad"))
     )
 
 
+def _robust_z(col: str, floor: float):
+    """Robust z-score: 0.6745 (x - median) / MAD, with the MAD floored at ``floor``."""
+    return F.lit(0.6745) * (F.col(col) - F.col(f"{col}_med")) / F.greatest(F.col(f"{col}_mad"), F.lit(floor))
+
+
 def entry_anomaly_scores(entries: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Score sold entries by how unusual their unit price (for the SKU),
     quantity (for the rep and SKU), visit duration and check-in time of day
@@ -265,10 +279,20 @@ def entry_anomaly_scores(entries: DataFrame, threshold: float = 3.5) -> DataFram
         ((F.col("checkout_ts") - F.col("checkin_ts")).cast("long") / 60.0).alias("minutes"),
         (F.hour("checkin_ts") * 60 + F.minute("checkin_ts")).cast("double").alias("clock"),
     )
-    scored = _robust_z(rows, ["SKU_NAME"], "log_price", "price_z", 0.05)
-    scored = _robust_z(scored, [RID, "SKU_NAME"], "log_qty", "quantity_z", 0.5)
-    scored = _robust_z(scored, [RID], "minutes", "duration_z", 15.0)
-    scored = _robust_z(scored, [RID], "clock", "time_z", 30.0)
+    # All that is usual for a rep and SKU in one table, so that the entries are joined once.
+    usual = (
+        _usual(rows, [RID, "SKU_NAME"], "log_qty")
+        .join(_usual(rows, ["SKU_NAME"], "log_price"), "SKU_NAME", "left")
+        .join(_usual(rows, [RID], "minutes"), RID, "left")
+        .join(_usual(rows, [RID], "clock"), RID, "left")
+    )
+    scored = rows.join(usual, [RID, "SKU_NAME"], "left").select(
+        "ENTRY_ID", RID, "SKU_NAME",
+        _robust_z("log_price", 0.05).alias("price_z"),
+        _robust_z("log_qty", 0.5).alias("quantity_z"),
+        _robust_z("minutes", 15.0).alias("duration_z"),
+        _robust_z("clock", 30.0).alias("time_z"),
+    )
     zs = ["price_z", "quantity_z", "duration_z", "time_z"]
     score = F.greatest(*[F.coalesce(F.abs(F.col(z)), F.lit(0.0)) for z in zs])
     return scored.select("ENTRY_ID", RID, "SKU_NAME", *zs, score.alias("score")).withColumn(

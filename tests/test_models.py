@@ -103,6 +103,13 @@ def test_planted_price_errors_are_flagged(spark, entries):
     assert scores[scores.ENTRY_ID >= 0].flagged.mean() < 0.05
 
 
+def test_usual_values_are_exact_medians(spark):
+    values = {1: [1.0, 2.0, 3.0, 10.0], 2: [5.0] * 3000 + [6.0] * 2999, 3: [7.0, None], 4: [None]}
+    rows = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "k int, x double")
+    got = {r.k: (r.x_med, r.x_mad) for r in models._usual(rows.repartition(7), ["k"], "x").collect()}
+    assert got == {1: (2.0, 1.0), 2: (5.0, 0.0), 3: (7.0, 0.0)}
+
+
 def test_next_visit_recommendations_are_ranked(entries):
     rec = models.rep_next_visit_recommendation(entries, n=5).toPandas()
     for _, g in rec.groupby("SALES_REP_ID"):
