@@ -11,7 +11,8 @@ counts from its training documents, and gets the total counts back in the same
 order.  So the exchange moves about five bytes per distinct n-gram of a block
 instead of a row per token, and no count table has to fit into one task.  Only
 contexts that occur in held-out texts need a backoff weight, since a text that
-was learned from has no unseen n-grams.
+was learned from has no unseen n-grams.  Each exchange ends in files under the
+shared folder, so the shuffled data of two exchanges never takes disk at once.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.llm.exchange import MESSAGE, deflate, expand, golomb_decode, golomb_encode, inflate, messages, pack, squeeze
 from fieldtally.llm.words import blocks, mix, words_of
-from fieldtally.session import release_with, ship_package
+from fieldtally.session import run_folder, ship_package, stored_step
 
 #: Words of the longest n-grams.
 ORDER = 3
@@ -317,27 +318,29 @@ def katz_scores(documents: DataFrame, held_out) -> DataFrame:
     tables = Tables.of_size(size, int(spark.conf.get("spark.sql.shuffle.partitions")))
     learn = ~F.coalesce(held_out, F.lit(False))
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), learn.alias("learn"))
+    folder = run_folder(spark, "katz")
     stored = docs.mapInArrow(_store, MESSAGE).persist()
-    merged = stored.mapInArrow(_send(tables), MESSAGE).groupBy("kind", "part").applyInArrow(_merge, MESSAGE).persist()
     try:
+        sent = stored.mapInArrow(_send(tables), MESSAGE)
+        merged = stored_step(sent.groupBy("kind", "part").applyInArrow(_merge, MESSAGE), f"{folder}/counts")
         seen = [np.zeros(DISCOUNTED + 5, np.int64) for _ in range(ORDER)]
         for row in merged.where("block = -1").select("kind", "data").toLocalIterator():
             seen[int(row["kind"]) - 1] += expand(row["data"])
         model = Model(seen)
         replies = merged.where("block >= 0").unionAll(stored)
-        applied = replies.groupBy("block").applyInArrow(_apply(model, tables), MESSAGE).persist()
-        applied.count()
-    finally:  # texts and counts make room before the contexts' weights are exchanged
+        applied = stored_step(replies.groupBy("block").applyInArrow(_apply(model, tables), MESSAGE), f"{folder}/applied")
+    finally:
         stored.unpersist()
-        merged.unpersist()
-    weights = applied.where("kind like 'after %'").groupBy("kind", "part").applyInArrow(_weigh, MESSAGE)
+    # The counts make room before the contexts' weights are exchanged.
+    spark.createDataFrame([], MESSAGE).write.mode("overwrite").parquet(f"{folder}/counts")
+    asked = applied.where("kind like 'after %'")
+    weights = stored_step(asked.groupBy("kind", "part").applyInArrow(_weigh, MESSAGE), f"{folder}/weights")
     scores = applied.where("kind = 'scored'").unionAll(weights).groupBy("block").applyInArrow(
         _finish, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
-    scores = scores.select(
+    return scores.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
-    return release_with(scores, applied)
 
 
 def katz_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 from math import log10
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from fieldtally.llm import katz
@@ -85,3 +88,19 @@ def test_repeated_rows_missing_ids_and_nothing_to_learn(documents):
     none = katz.katz_scores(docs, F.lit(True)).collect()
     assert {(r.n_known, r.train_tokens) for r in none} == {(0, 0)}
     assert katz.katz_scores(documents([]), F.lit(False)).collect() == []
+
+
+def test_finished_exchanges_leave_no_shuffle_files(documents, rows):
+    local = Path(SparkFiles.getRootDirectory()).parent.parent
+
+    def shuffles():
+        return {f.name.split("_")[1] for f in local.glob("blockmgr-*/*/shuffle_*.data") if f.stat().st_mtime >= began}
+
+    began = time.time()
+    scores = katz.katz_scores(documents(rows), F.col("doc_id") % 5 == 3)
+    until = time.time() + 10
+    # Spark deletes them in the background; the sum of the text sizes may leave one small shuffle.
+    while len(shuffles()) > 1 and time.time() < until:
+        time.sleep(0.2)
+    assert len(shuffles()) <= 1
+    assert scores.count() == len(rows)
