@@ -26,6 +26,22 @@ def test_zero_length_visit_overlaps_nothing(spark):
     assert [(r.customer_a, r.customer_b, r.overlap_minutes) for r in got] == [(10, 12, 15.0)]
 
 
+def test_overlaps_of_an_hour_come_in_time_order(spark):
+    # Made-up visits that begin in mixed order; the first began an hour earlier, and two differ only in the customer.
+    spans = [(-30, 20), (0, 25), (0, 25), *[(7 * k % 30, 7 * k % 30 + 9) for k in range(1, 30)]]
+    visited = [(*span, customer) for customer, span in enumerate(spans)]
+    start = dt.datetime(2025, 2, 3, 9)
+
+    def text(minute):
+        t = start + dt.timedelta(minutes=minute)
+        return f"{t.month}/{t.day}/{t.year} {t.hour}:{t.minute:02d}"
+
+    entries = _entries(spark, [(c, 1, c, "a", 1.0, 5.0, text(i), text(o)) for i, o, c in visited[::-1]])
+    got = [(r.customer_a, r.customer_b) for r in visits.overlapping_visits(entries).collect()]
+    ordered = sorted(visited)
+    assert got == [(a[2], b[2]) for k, a in enumerate(ordered) for b in ordered[k + 1:] if b[0] < a[1]]
+
+
 def test_each_late_version_of_an_entry_has_a_row(spark):
     late = (5, 1, 10, "a", 1.0, 5.0, "2/3/2025 9:00", "2/3/2025 10:00")
     entries = _entries(spark, [
